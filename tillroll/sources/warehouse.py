@@ -15,6 +15,7 @@ store, or a local folder in tests).
 from __future__ import annotations
 
 import json
+import tempfile
 import uuid
 from dataclasses import dataclass
 
@@ -55,11 +56,25 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared folder for lineage cuts: ``spark.checkpoint.dir``."""
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set")
-    return d
+    """The cluster's shared folder: ``spark.checkpoint.dir`` of the session.
+
+    On a cluster the setting must be given (a folder every executor sees).
+    A local-mode session without it gets a fresh folder of its own, set as
+    its checkpoint folder, since there the one machine is the whole cluster.
+    """
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if d:
+        return d
+    if not sc.master.startswith("local"):
+        raise RuntimeError("spark.checkpoint.dir is not set; name a folder shared by the cluster")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    return sc.getCheckpointDir()
+
+
+def default_warehouse_root(spark: SparkSession) -> str:
+    """The warehouse root the jobs use unless told otherwise."""
+    return _join(shared_folder(spark), "tillroll_warehouse")
 
 
 @dataclass(frozen=True)
@@ -110,8 +125,28 @@ class Warehouse:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(target)
+        if spec is not None:
+            describe = {
+                "table": spec.name,
+                "description": spec.description,
+                "partitioned_by": list(partition_by),
+                "clustered_by": list(cluster_by),
+                "columns": {f.name: f.metadata.get("comment", "") for f in spec.schema.fields},
+            }
+            write_text(df.sparkSession, _join(target, "_table.json"), json.dumps(describe, indent=1))
         return target
 
+    def describe(self, spark: SparkSession, table: str) -> dict:
+        """The table's description and column comments written beside it."""
+        return json.loads(read_text(spark, _join(self.path(table), "_table.json")))
+
+    def remove(self, spark: SparkSession, path: str) -> None:
+        """Delete a folder this run wrote under the warehouse root."""
+        if not path.startswith(self.root.rstrip("/") + "/"):
+            raise ValueError(f"{path} is not under the warehouse root")
+        fs, jpath = _fs_and_path(spark, path)
+        fs.delete(jpath, True)
+
     def read(
         self,
         spark: SparkSession,
