@@ -209,15 +209,17 @@ def yoy_growth(fact_sales: DataFrame, period: Period, prior: Period | None = Non
         F.count_if(cur).alias("cur_days"),
         F.count_if(pri).alias("prior_days"),
     )
-    return per_store.select(
+    out = per_store.select(
         "store_id",
         from_cents("cur_cents").alias("sales_amount"),
         from_cents("prior_cents").alias("sales_amount_prior"),
-    ).withColumns({
+        ratio(from_cents("cur_cents"), "cur_days").alias("bpsd"),
+        ratio(from_cents("prior_cents"), "prior_days").alias("bpsd_prior"),
+    )
+    return out.withColumns({
         "sales_growth_pct": growth_pct("sales_amount", "sales_amount_prior"),
-        "bpsd": ratio(from_cents(per_store["cur_cents"]), per_store["cur_days"]),
-        "bpsd_prior": ratio(from_cents(per_store["prior_cents"]), per_store["prior_days"]),
-    }).withColumn("bpsd_growth_pct", growth_pct("bpsd", "bpsd_prior")).select(
+        "bpsd_growth_pct": growth_pct("bpsd", "bpsd_prior"),
+    }).select(
         "store_id", "sales_amount", "sales_amount_prior", "sales_growth_pct", "bpsd", "bpsd_prior",
         "bpsd_growth_pct",
     )
