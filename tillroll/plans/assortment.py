@@ -29,13 +29,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.joins import join_null_safe
-from tillroll.functions.money import from_cents, ratio
+from tillroll.functions.money import cents, from_cents, ratio
 from tillroll.functions.period import Period, clipped_month_bounds
 from tillroll.operators.dimensions import item_attributes, store_attributes
 from tillroll.operators.velocity import item_totals, rank_items, top_items
 from tillroll.sources.raw import trading_lines
 from tillroll.sources.schemas import MISSING_ITEM_MONTHLY
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import Warehouse, shared_folder
 
 GAP_COLUMNS = MISSING_ITEM_MONTHLY.columns
 BOUNDS = ["from_date", "to_date"]
@@ -95,11 +95,10 @@ def gap_parts(
     store_days = lines.groupBy(*scope, "store_id").agg(F.count_distinct("sales_date").cast("long").alias("storeday"))
     network = store_days.groupBy(*scope).agg(F.sum("storeday").alias("network_storeday"))
 
-    # 2. exact store-item sums, then item sums with the item's category
-    store_item = item_totals(lines, [*scope, "store_id"])
+    # 2. exact item sums per scope (partial aggregation first, so a hot SKU
+    #    is combined map-side), with the item's category
     items = (
-        store_item.groupBy(*scope, "item_code")
-        .agg(F.sum("sales_cents").alias("sales_cents"), F.sum("sales_quantity").alias("sales_quantity"))
+        item_totals(lines, scope)
         .join(item_attributes(item_detail, "category"), "item_code", "left")
         .withColumn("sales_amount", from_cents("sales_cents"))
     )
@@ -108,18 +107,29 @@ def gap_parts(
         "upsd": ratio("sales_quantity", "network_storeday"),
     })
 
-    # 3. ranks and the top list (small: scopes x categories x n, plus ties)
-    top = top_items(rank_items(items, order, scope), n).select(
+    # 3. ranks and the top list. It holds at most scopes x catalogue rows
+    #    (categories x n plus ties in practice) and is used three times, so
+    #    it is computed once and its lineage cut in the shared folder.
+    shared_folder(fact_sales.sparkSession)
+    ranked = top_items(rank_items(items, order, scope), n).select(
         *scope, "item_code", "category", "rank", "sales_amount", "sales_quantity", "bpsd", "upsd"
-    )
+    ).persist()
+    top = ranked.checkpoint(eager=True)
+    ranked.unpersist()
     top_keys = F.broadcast(top.select(*scope, "item_code", "category", "rank", "bpsd"))
 
     # 4. grid: every active store of a scope with every top item of the scope
     grid = join_null_safe(store_days.select(*scope, "store_id"), top_keys, scope)
 
-    # 5. the store's sales of top items, and the inventory of top items
+    # 5. the store's sales of top items: lines are cut to the top items
+    #    before they are aggregated, so only those lines are shuffled
+    top_lines = join_null_safe(
+        lines.where(F.col("item_code").isNotNull()),
+        F.broadcast(top.select(*scope, "item_code")), [*scope, "item_code"], "left_semi",
+    )
     store_sales = (
-        join_null_safe(store_item, F.broadcast(top.select(*scope, "item_code")), [*scope, "item_code"], "left_semi")
+        top_lines.groupBy(*scope, "store_id", "item_code")
+        .agg(F.sum(cents("sales_amount")).alias("sales_cents"))
         .select(*BOUNDS, "store_id", "item_code", from_cents("sales_cents").alias("sales_amount"))
     )
     inv_bounds = _bounds("sales_date", period, monthly)

@@ -24,7 +24,10 @@ from tillroll.operators.store_days import network_store_days
 from tillroll.operators.velocity import item_totals
 from tillroll.sources.raw import trading_lines
 
-ITEM_OK = F.col("item_code").isNotNull()
+
+
+def _item_ok() -> Column:
+    return F.col("item_code").isNotNull()
 
 
 def store_day_totals(lines: DataFrame) -> DataFrame:
@@ -35,9 +38,9 @@ def store_day_totals(lines: DataFrame) -> DataFrame:
     bounded by one store's day, so a hot store spreads over its days.
     """
     return lines.groupBy("store_id", "sales_date").agg(
-        F.sum(F.when(ITEM_OK, cents("sales_amount"))).alias("sales_cents"),
-        F.sum(F.when(ITEM_OK, F.col("sales_quantity"))).alias("sales_quantity"),
-        F.sum(F.when(ITEM_OK, cents("profit"))).alias("profit_cents"),
+        F.sum(F.when(_item_ok(), cents("sales_amount"))).alias("sales_cents"),
+        F.sum(F.when(_item_ok(), F.col("sales_quantity"))).alias("sales_quantity"),
+        F.sum(F.when(_item_ok(), cents("profit"))).alias("profit_cents"),
         F.count_distinct("ticket_id").alias("tickets"),
     )
 
@@ -156,7 +159,7 @@ def hierarchy_drilldown(fact_sales: DataFrame, item_detail: DataFrame, period: P
     """
     lines = trading_lines(fact_sales, period)
     per_item = (
-        lines.where(ITEM_OK)
+        lines.where(_item_ok())
         .groupBy("item_code")
         .agg(
             F.sum(cents("sales_amount")).alias("sales_cents"),
@@ -200,7 +203,7 @@ def yoy_growth(fact_sales: DataFrame, period: Period, prior: Period | None = Non
     days = (
         _two_period_lines(fact_sales, period, prior)
         .groupBy("store_id", "sales_date", "is_current")
-        .agg(F.sum(F.when(ITEM_OK, cents("sales_amount"))).alias("sales_cents"))
+        .agg(F.sum(F.when(_item_ok(), cents("sales_amount"))).alias("sales_cents"))
     )
     cur, pri = F.col("is_current"), ~F.col("is_current")
     per_store = days.groupBy("store_id").agg(
@@ -236,7 +239,7 @@ def yoy_growth_by_month(fact_sales: DataFrame, year: int) -> DataFrame:
     monthly = (
         _two_period_lines(fact_sales, current, prior)
         .groupBy("store_id", "sales_date")
-        .agg(F.sum(F.when(ITEM_OK, cents("sales_amount"))).alias("sales_cents"))
+        .agg(F.sum(F.when(_item_ok(), cents("sales_amount"))).alias("sales_cents"))
         .groupBy(F.trunc("sales_date", "month").alias("month"))
         .agg(F.sum("sales_cents").alias("sales_cents"), F.count(F.lit(1)).alias("storeday"))
     )
@@ -282,7 +285,7 @@ def growth_drivers(
     lines = _two_period_lines(fact_sales, period, prior)
     cur, pri = F.col("is_current"), ~F.col("is_current")
     per_item = (
-        lines.where(ITEM_OK)
+        lines.where(_item_ok())
         .groupBy("item_code")
         .agg(
             F.sum(F.when(cur, cents("sales_amount"))).alias("cur_cents"),
@@ -328,7 +331,7 @@ def denominator_distortion(fact_sales: DataFrame, period: Period) -> DataFrame:
     item filter also narrows the store-days; ``inflation`` says by how much.
     """
     lines = trading_lines(fact_sales, period)
-    per_item = lines.where(ITEM_OK).groupBy("item_code").agg(
+    per_item = lines.where(_item_ok()).groupBy("item_code").agg(
         F.sum(cents("sales_amount")).alias("sales_cents"),
         F.count_distinct("store_id", "sales_date").alias("selling_days"),
     )
@@ -379,7 +382,7 @@ def store_bpsd_trailing(fact_sales: DataFrame, period: Period, days: int = 28) -
     daily = (
         trading_lines(fact_sales, lookback)
         .groupBy("store_id", "sales_date")
-        .agg(F.sum(F.when(ITEM_OK, cents("sales_amount"))).alias("sales_cents"))
+        .agg(F.sum(F.when(_item_ok(), cents("sales_amount"))).alias("sales_cents"))
         .withColumn("day_no", F.unix_date("sales_date"))
     )
     w = Window.partitionBy("store_id").orderBy("day_no").rangeBetween(-(days - 1), 0)
