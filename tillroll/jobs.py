@@ -23,6 +23,7 @@ from tillroll.plans import assortment, kpis as kpi_plans, loads, reports
 from tillroll.sources.raw import Star, read_raw, sales_in_period as _sales_in_period
 from tillroll.sources.schemas import FACT_SALES, MISSING_ITEM_MONTHLY
 from tillroll.sources.warehouse import Warehouse, default_warehouse_root
+from tillroll.streaming import upkeep
 
 MONTH = Period.month(2025, 1)
 YEAR = 2025
@@ -505,3 +506,48 @@ def quarantine_sales_lines(spark: SparkSession, source_dir: str, *, warehouse: s
         read_table(spark, source_dir, "store_detail"), read_table(spark, source_dir, "item_detail"),
     )
     return quarantined.select(*FACT_SALES.columns, "reason")
+
+
+# --- streams --------------------------------------------------------------------
+
+SALES_FILE = "fact_sales.parquet"
+
+
+def sales_stream_daily_summary(
+    spark: SparkSession, source_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None,
+    file_glob: str = SALES_FILE,
+) -> DataFrame:
+    """Keep the daily store summary current from the receipt-line files of
+    ``source_dir`` read as a stream; returns the summary after all available
+    files are consumed. State and tables live under ``root`` (by default a
+    folder of the shared folder, one per source)."""
+    root = root or upkeep.pipeline_root(spark, "daily_summary", source_dir)
+    return upkeep.daily_summary_stream(
+        spark, source_dir, root, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
+
+
+def sales_stream_item_summary(
+    spark: SparkSession, source_dir: str, *, root: str | None = None, max_files_per_trigger: int | None = None,
+    file_glob: str = SALES_FILE,
+) -> DataFrame:
+    """Keep the item summary current from a stream of receipt lines."""
+    root = root or upkeep.pipeline_root(spark, "item_summary", source_dir)
+    return upkeep.item_summary_stream(
+        spark, source_dir, root, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger
+    )
+
+
+def assortment_gap_stream(
+    spark: SparkSession, source_dir: str, *, root: str | None = None, n: int = TOP_N,
+    max_files_per_trigger: int | None = None, file_glob: str = SALES_FILE, dimensions_dir: str | None = None,
+) -> DataFrame:
+    """Keep the monthly best-seller gap of every month current from a stream
+    of receipt lines; the catalogue and stock snapshots are read as tables
+    from ``dimensions_dir`` (by default the same folder)."""
+    root = root or upkeep.pipeline_root(spark, "monthly_gap", source_dir)
+    dims = dimensions_dir or source_dir
+    return upkeep.monthly_gap_stream(
+        spark, source_dir, root, read_table(spark, dims, "item_detail"), read_table(spark, dims, "fact_inventory"),
+        n=n, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
+    )
