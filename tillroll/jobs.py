@@ -75,8 +75,9 @@ def item_rank_best(spark: SparkSession, source_dir: str, *, period: Period = MON
 
 
 def item_rank_as_written(spark: SparkSession, source_dir: str, *, period: Period = MONTH) -> DataFrame:
-    """SKUs ranked within category by sales ascending, units descending: the
-    order the original monthly script executes, weakest sellers first."""
+    """SKUs ranked within category by sales ascending, then units descending,
+    so rank 1 is the weakest seller: the order of monthly gap runs that sort
+    sales ascending, kept so their results can be reproduced and compared."""
     return item_rank(spark, source_dir, period=period, order="as_written")
 
 
@@ -111,7 +112,8 @@ def assortment_gap(
 def assortment_gap_as_written(
     spark: SparkSession, source_dir: str, *, period: Period = MONTH, n: int = TOP_N
 ) -> DataFrame:
-    """The gap with the script's executed (ascending) rank order."""
+    """The gap with sales ranked ascending (rank 1 the weakest seller), as
+    monthly runs that sort that way produce it."""
     return _gap_parts(spark, source_dir, period, n, order="as_written").gap
 
 

@@ -57,8 +57,8 @@ def rank_order(order: str) -> list[Column]:
 
     ``best``: sales descending, then units descending (nulls last).
     ``as_written``: sales ascending with a null first, then units
-    descending, the order the original monthly script executes, which puts
-    the weakest sellers first.
+    descending, which puts the weakest sellers first; kept to reproduce
+    gap runs that rank this way.
     """
     if order == "best":
         return [F.desc_nulls_last("sales_amount"), F.desc_nulls_last("sales_quantity")]
