@@ -160,3 +160,39 @@ def test_top_items_use_a_group_limit(spark, sf001):
 def test_trailing_window_reads_back_27_days(spark, sf001):
     rows = jobs.store_bpsd_trailing_28d(spark, sf001).where(F.col("sales_date") == dt.date(2025, 1, 1)).collect()
     assert rows and all(r.window_days >= 1 for r in rows)
+
+
+# --- approximate counts and clean dimensions ----------------------------------------
+
+def test_network_approx_within_two_percent(spark, sf001):
+    approx = jobs.kpis_network_approx(spark, sf001).first()
+    exact = duckdb_result(sf001, SQL["kpis_network"]).iloc[0]
+    assert approx.sales_amount == pytest.approx(exact.sales_amount)
+    assert approx.profit == pytest.approx(exact.profit)
+    assert approx.storeday == pytest.approx(exact.storeday, rel=0.02)
+    assert approx.tickets == pytest.approx(exact.tickets, rel=0.02)
+    assert approx.bpsd == pytest.approx(exact.bpsd, rel=0.04)
+
+
+def test_item_tickets_approx_within_five_percent(spark, sf001):
+    approx = {r.category: r for r in jobs.item_ticket_kpis_approx(spark, sf001).collect()}
+    exact = duckdb_result(sf001, SQL["item_ticket_kpis"])
+    assert len(approx) == len(exact)
+    for row in exact.itertuples(index=False):
+        key = None if row.category is None or row.category != row.category else row.category
+        a = approx[key]
+        assert a.tickets == pytest.approx(row.tickets, rel=0.05)
+        assert a.sales_amount == pytest.approx(row.sales_amount)
+        assert a.storeday == row.storeday
+
+
+@pytest.mark.parametrize("name,key,table", [
+    ("store_detail_current", "store_id", "store_detail"),
+    ("item_detail_current", "item_code", "item_detail"),
+])
+def test_current_dimensions_have_one_row_per_key(spark, name, key, table):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    current = getattr(jobs, name)(spark, odd)
+    raw = jobs.read_table(spark, odd, table)
+    assert current.count() == current.select(key).distinct().count() == raw.select(key).distinct().count()
+    assert current.agg(F.sum("rows_sent")).first()[0] == raw.count()
