@@ -12,6 +12,7 @@ default a folder inside the session's shared ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -43,8 +44,13 @@ def read_inputs(spark: SparkSession, source_dir: str) -> Star:
                   ("store_detail", "item_detail", "fact_sales", "fact_inventory")))
 
 
-def _wh(spark: SparkSession, warehouse: str | None) -> Warehouse:
-    return Warehouse(warehouse or default_warehouse_root(spark))
+def _wh(spark: SparkSession, warehouse: str | None, source_dir: str) -> Warehouse:
+    """The given warehouse, or the default one of this source folder, so the
+    tables built from two sources never mix."""
+    if warehouse:
+        return Warehouse(warehouse)
+    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    return Warehouse(f"{default_warehouse_root(spark)}/{tag}")
 
 
 def _gap_parts(spark, source_dir, period, n, order="best", monthly=False, regional=False):
@@ -103,10 +109,11 @@ def assortment_gap(
     warehouse: str | None = None,
 ) -> DataFrame:
     """The monthly gap run: compute, replace table missing_item_monthly, read back."""
-    wh = _wh(spark, warehouse)
+    wh = _wh(spark, warehouse, source_dir)
     gap = _gap_parts(spark, source_dir, period, n).gap
     assortment.save_gap(wh, gap.orderBy("from_date", "to_date", "store_id"), replace_months_only=False)
-    return wh.read(spark, MISSING_ITEM_MONTHLY.name)
+    saved = wh.read(spark, MISSING_ITEM_MONTHLY.name)
+    return saved.where((F.col("from_date") == F.lit(period.from_date)) & (F.col("to_date") == F.lit(period.to_date)))
 
 
 def assortment_gap_as_written(
@@ -122,7 +129,7 @@ def assortment_gap_by_month(
 ) -> DataFrame:
     """The gap of every month of a year in one job; saved months are kept and
     only the months of this run are replaced."""
-    wh = _wh(spark, warehouse)
+    wh = _wh(spark, warehouse, source_dir)
     period = Period.year(year)
     gap = _gap_parts(spark, source_dir, period, n, monthly=True).gap
     assortment.save_gap(wh, gap.orderBy("from_date", "to_date", "store_id"), replace_months_only=True)
@@ -422,6 +429,13 @@ def store_bpsd_trailing_28d(spark: SparkSession, source_dir: str, *, period: Per
     return reports.store_bpsd_trailing(read_table(spark, source_dir, "fact_sales"), period, 28)
 
 
+def inventory_cover(spark: SparkSession, source_dir: str, *, period: Period = MONTH) -> DataFrame:
+    """Days of stock on hand per active store and SKU at the period's last snapshot."""
+    return reports.inventory_cover(
+        read_table(spark, source_dir, "fact_sales"), read_table(spark, source_dir, "fact_inventory"), period
+    )
+
+
 # --- lines ----------------------------------------------------------------------
 
 def sales_in_period(spark: SparkSession, source_dir: str, *, period: Period | None = MONTH) -> DataFrame:
@@ -446,7 +460,7 @@ def sales_enriched(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _load(spark, source_dir, table, warehouse):
     raw = spark.read.parquet(os.path.join(source_dir, f"{table}.parquet"))
-    return loads.load_table(_wh(spark, warehouse), raw, table)
+    return loads.load_table(_wh(spark, warehouse, source_dir), raw, table)
 
 
 def load_store_detail(spark: SparkSession, source_dir: str, *, warehouse: str | None = None) -> DataFrame:
@@ -471,7 +485,7 @@ def load_fact_inventory(spark: SparkSession, source_dir: str, *, warehouse: str
 
 def build_sales_by_date_store(spark: SparkSession, source_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Rebuild the daily store summary from all lines."""
-    wh = _wh(spark, warehouse)
+    wh = _wh(spark, warehouse, source_dir)
     wh.write(summaries.daily_store_summary(read_table(spark, source_dir, "fact_sales")), "sales_by_date_store")
     return wh.read(spark, "sales_by_date_store")
 
@@ -480,7 +494,7 @@ def build_sales_by_time_range_date_store_item(
     spark: SparkSession, source_dir: str, *, warehouse: str | None = None
 ) -> DataFrame:
     """Rebuild the item summary from all lines."""
-    wh = _wh(spark, warehouse)
+    wh = _wh(spark, warehouse, source_dir)
     table = "sales_by_time_range_date_store_item"
     wh.write(summaries.item_time_summary(read_table(spark, source_dir, "fact_sales")), table)
     return wh.read(spark, table)
@@ -497,14 +511,14 @@ def publish_star(spark: SparkSession, source_dir: str, *, warehouse: str | None
         "sales_by_date_store": summaries.daily_store_summary(star.fact_sales),
         "sales_by_time_range_date_store_item": summaries.item_time_summary(star.fact_sales),
     }
-    return loads.publish_star(_wh(spark, warehouse), tables).report
+    return loads.publish_star(_wh(spark, warehouse, source_dir), tables).report
 
 
 def quarantine_sales_lines(spark: SparkSession, source_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Write accepted lines to fact_sales and the rest, with reasons, to
     fact_sales_quarantine; returns the quarantined lines."""
     _, quarantined = loads.quarantine_sales_lines(
-        _wh(spark, warehouse), read_table(spark, source_dir, "fact_sales"),
+        _wh(spark, warehouse, source_dir), read_table(spark, source_dir, "fact_sales"),
         read_table(spark, source_dir, "store_detail"), read_table(spark, source_dir, "item_detail"),
     )
     return quarantined.select(*FACT_SALES.columns, "reason")

@@ -399,3 +399,34 @@ def store_bpsd_trailing(fact_sales: DataFrame, period: Period, days: int = 28) -
         .withColumn("bpsd_28d", ratio("window_sales", "window_days"))
     )
 
+
+
+def inventory_cover(fact_sales: DataFrame, fact_inventory: DataFrame, period: Period) -> DataFrame:
+    """Days of stock on hand per active store and SKU at the period's last snapshot.
+
+    The snapshot is the latest one dated in the period (a repeated key on
+    that day takes its largest stock). ``upsd`` is the store's own units of
+    the SKU per trading day of the store in the period, and
+    ``cover_days = stock_quantity / upsd``, null when the store sold no
+    units of it. Both sides are reduced per (store, SKU) before the join.
+    """
+    latest = (
+        fact_inventory.where(period.contains("sales_date"))
+        .groupBy("store_id", "item_code")
+        .agg(F.max(F.struct("sales_date", "stock_quantity")).alias("snap"))
+        .select("store_id", "item_code", F.col("snap.sales_date").alias("snapshot_date"),
+                F.col("snap.stock_quantity").alias("stock_quantity"))
+    )
+    lines = trading_lines(fact_sales, period)
+    days = lines.groupBy("store_id").agg(F.count_distinct("sales_date").cast("long").alias("storeday"))
+    units = lines.where(_item_ok()).groupBy("store_id", "item_code").agg(F.sum("sales_quantity").alias("units"))
+    return (
+        latest.join(days, "store_id", "inner")
+        .join(units, ["store_id", "item_code"], "left")
+        .select(
+            "store_id", "item_code", "snapshot_date", "stock_quantity",
+            F.coalesce("units", F.lit(0)).cast("long").alias("units"), "storeday",
+        )
+        .withColumn("upsd", ratio("units", "storeday"))
+        .withColumn("cover_days", F.when(F.col("upsd") > 0, ratio("stock_quantity", "upsd")))
+    )
