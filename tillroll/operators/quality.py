@@ -85,22 +85,28 @@ def check_foreign_keys(star: Star) -> DataFrame:
 
 
 def check_sales_in_lifespan(fact_sales: DataFrame, store_detail: DataFrame) -> DataFrame:
-    """Per store, receipt lines dated before opening or after closing."""
+    """Per store, receipt lines dated before opening or after closing.
+
+    Lines are first counted per store and day, so the join with the store
+    list sees at most one row per store-day, however hot the store.
+    """
     from tillroll.operators.dimensions import current_stores
 
     spans = current_stores(store_detail).select("store_id", "openstoredate", "closestoredate")
-    lines = fact_sales.where(F.col("sales_date").isNotNull() & F.col("store_id").isNotNull()).select(
-        "store_id", "sales_date"
+    per_day = (
+        fact_sales.where(F.col("sales_date").isNotNull() & F.col("store_id").isNotNull())
+        .groupBy("store_id", "sales_date")
+        .agg(F.count(F.lit(1)).alias("lines"))
     )
     before = F.col("sales_date") < F.col("openstoredate")
     after = F.col("closestoredate").isNotNull() & (F.col("sales_date") > F.col("closestoredate"))
     return (
-        lines.join(spans, "store_id", "inner")
+        per_day.join(spans, "store_id", "inner")
         .where(before | after)
         .groupBy("store_id")
         .agg(
-            F.count_if(before).cast("long").alias("lines_before_open"),
-            F.count_if(after).cast("long").alias("lines_after_close"),
+            F.coalesce(F.sum(F.when(before, F.col("lines"))), F.lit(0)).cast("long").alias("lines_before_open"),
+            F.coalesce(F.sum(F.when(after, F.col("lines"))), F.lit(0)).cast("long").alias("lines_after_close"),
             F.min("sales_date").alias("first_date"),
             F.max("sales_date").alias("last_date"),
         )

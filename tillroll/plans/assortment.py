@@ -87,18 +87,30 @@ def gap_parts(
     regional = store_detail is not None
     lines = trading_lines(fact_sales, period).withColumns(_bounds("sales_date", period, monthly))
     scope = list(BOUNDS)
+    # The store list grows with the data, so a store's zone is attached only
+    # to aggregates (one row per store, or per store and item), never to raw
+    # lines: a hot store then brings at most one row per SKU to the join.
+    zones = store_attributes(store_detail, "zone") if regional else None
     if regional:
-        lines = lines.join(store_attributes(store_detail, "zone"), "store_id", "left")
         scope.append("zone")
 
     # 1. active stores with their days, and the network store-days per scope
-    store_days = lines.groupBy(*scope, "store_id").agg(F.count_distinct("sales_date").cast("long").alias("storeday"))
+    store_days = lines.groupBy(*BOUNDS, "store_id").agg(F.count_distinct("sales_date").cast("long").alias("storeday"))
+    if regional:
+        store_days = store_days.join(zones, "store_id", "left")
     network = store_days.groupBy(*scope).agg(F.sum("storeday").alias("network_storeday"))
 
     # 2. exact item sums per scope (partial aggregation first, so a hot SKU
     #    is combined map-side), with the item's category
+    if regional:
+        store_item = item_totals(lines, [*BOUNDS, "store_id"]).join(zones, "store_id", "left")
+        per_item = store_item.groupBy(*scope, "item_code").agg(
+            F.sum("sales_cents").alias("sales_cents"), F.sum("sales_quantity").alias("sales_quantity")
+        )
+    else:
+        per_item = item_totals(lines, scope)
     items = (
-        item_totals(lines, scope)
+        per_item
         .join(item_attributes(item_detail, "category"), "item_code", "left")
         .withColumn("sales_amount", from_cents("sales_cents"))
     )
@@ -123,14 +135,18 @@ def gap_parts(
 
     # 5. the store's sales of top items: lines are cut to the top items
     #    before they are aggregated, so only those lines are shuffled
-    top_lines = join_null_safe(
-        lines.where(F.col("item_code").isNotNull()),
-        F.broadcast(top.select(*scope, "item_code")), [*scope, "item_code"], "left_semi",
-    )
-    store_sales = (
-        top_lines.groupBy(*scope, "store_id", "item_code")
-        .agg(F.sum(cents("sales_amount")).alias("sales_cents"))
-        .select(*BOUNDS, "store_id", "item_code", from_cents("sales_cents").alias("sales_amount"))
+    top_list = F.broadcast(top.select(*scope, "item_code"))
+    if regional:
+        store_top = join_null_safe(store_item, top_list, [*scope, "item_code"], "left_semi")
+    else:
+        top_lines = join_null_safe(
+            lines.where(F.col("item_code").isNotNull()), top_list, [*scope, "item_code"], "left_semi"
+        )
+        store_top = top_lines.groupBy(*scope, "store_id", "item_code").agg(
+            F.sum(cents("sales_amount")).alias("sales_cents")
+        )
+    store_sales = store_top.select(
+        *BOUNDS, "store_id", "item_code", from_cents("sales_cents").alias("sales_amount")
     )
     inv_bounds = _bounds("sales_date", period, monthly)
     inventory = (

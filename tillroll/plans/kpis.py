@@ -129,7 +129,6 @@ def kpis(
         stores = current_stores(store_detail)
         if store_filter is not None:
             stores = stores.where(store_filter)
-            lines = lines.join(stores.select("store_id"), "store_id", "left_semi")
 
     # numerator condition: which lines count towards sales, units and profit
     conds = []
@@ -144,7 +143,15 @@ def kpis(
     num_cond = reduce(lambda a, b: a & b, conds) if conds else F.lit(True)
 
     def with_store_cols(df: DataFrame) -> DataFrame:
-        return df.join(stores.select("store_id", *store_cols), "store_id", "left") if store_cols else df
+        """Apply the store filter and attach store columns to an aggregate
+        keyed by store_id: the store list grows with the data, so it is
+        joined only after lines are reduced to at most one row per store and
+        day (or store, date key and item key), never to raw lines."""
+        if store_filter is not None:
+            return df.join(stores.select("store_id", *store_cols), "store_id", "inner")
+        if store_cols:
+            return df.join(stores.select("store_id", *store_cols), "store_id", "left")
+        return df
 
     # store-day aggregate: one shuffle of the raw lines
     sd_aggs = [F.count_distinct("ticket_id").alias("tickets")]
@@ -176,12 +183,18 @@ def kpis(
             num_lines = num_lines.join(
                 current_items(item_detail).select("item_code", *item_cols), "item_code", "left"
             )
-        num_lines = with_store_cols(num_lines).withColumns(_date_keys("sales_date", den_keys))
-        num = num_lines.groupBy(*den_keys, *item_by).agg(
+        num_lines = num_lines.withColumns(_date_keys("sales_date", den_keys))
+        date_keys = [k for k in den_keys if kinds[k] == "date"]
+        per_store = num_lines.groupBy("store_id", *date_keys, *item_by).agg(
             F.sum(cents("sales_amount")).alias("sales_cents"),
             F.sum("sales_quantity").alias("sales_quantity"),
             F.sum(cents("profit")).alias("profit_cents"),
         )
+        num = with_store_cols(per_store).groupBy(*den_keys, *item_by).agg(
+            F.sum("sales_cents").alias("sales_cents"),
+            F.sum("sales_quantity").alias("sales_quantity"),
+            F.sum("profit_cents").alias("profit_cents"),
+        )
         if den_keys:
             out = join_null_safe(num, den.select(*den_keys, "storeday"), den_keys, "inner")
         else:

@@ -91,9 +91,19 @@ def best_sellers_by_zone(
     partition holds at most the catalogue, and ``position <= n`` lets Spark
     cut each partition to ``n`` rows before the window.
     """
-    lines = trading_lines(fact_sales, period).join(store_attributes(store_detail, "zone"), "store_id", "left")
-    zone_days = lines.groupBy("zone").agg(F.count_distinct("store_id", "sales_date").alias("storeday"))
-    totals = item_totals(lines, ["zone"])
+    lines = trading_lines(fact_sales, period)
+    zones = store_attributes(store_detail, "zone")
+    # zones are attached to per-store aggregates, never to raw lines
+    zone_days = (
+        lines.groupBy("store_id").agg(F.count_distinct("sales_date").alias("days"))
+        .join(zones, "store_id", "left")
+        .groupBy("zone").agg(F.sum("days").alias("storeday"))
+    )
+    totals = (
+        item_totals(lines, ["store_id"]).join(zones, "store_id", "left")
+        .groupBy("zone", "item_code")
+        .agg(F.sum("sales_cents").alias("sales_cents"), F.sum("sales_quantity").alias("sales_quantity"))
+    )
     w = Window.partitionBy("zone").orderBy(
         F.desc_nulls_last("sales_cents"), F.desc_nulls_last("sales_quantity"), F.asc("item_code")
     )
