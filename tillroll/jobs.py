@@ -125,12 +125,14 @@ def assortment_gap_as_written(
 
 
 def assortment_gap_by_month(
-    spark: SparkSession, source_dir: str, *, year: int = YEAR, n: int = TOP_N, warehouse: str | None = None,
+    spark: SparkSession, source_dir: str, *, year: int = YEAR, period: Period | None = None, n: int = TOP_N,
+    warehouse: str | None = None,
 ) -> DataFrame:
-    """The gap of every month of a year in one job; saved months are kept and
-    only the months of this run are replaced."""
+    """The gap of every month of a year (or of the months of ``period``,
+    each clipped to it) in one job; saved months are kept and only the
+    months of this run are replaced, so rerunning one month replaces it."""
     wh = _wh(spark, warehouse, source_dir)
-    period = Period.year(year)
+    period = period or Period.year(year)
     gap = _gap_parts(spark, source_dir, period, n, monthly=True).gap
     assortment.save_gap(wh, gap.orderBy("from_date", "to_date", "store_id"), replace_months_only=True)
     return wh.read(spark, MISSING_ITEM_MONTHLY.name).where(period.contains("from_date"))
