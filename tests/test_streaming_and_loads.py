@@ -126,3 +126,18 @@ def test_quarantine_splits_the_input_exactly(spark, sf0001, scratch_dir):
     )
     both = accepted.unionByName(quarantined.drop("reason"))
     assert_same_rows(both.toPandas(), star.fact_sales.toPandas())
+
+
+def test_rerun_of_one_month_replaces_only_that_month(spark, sf0001, scratch_dir):
+    from pyspark.sql import functions as F
+
+    from tillroll.functions.period import Period
+
+    year = jobs.assortment_gap_by_month(spark, sf0001, warehouse=scratch_dir)
+    before = {r.from_date: r["count"] for r in year.groupBy("from_date").count().collect()}
+    feb = jobs.assortment_gap_by_month(spark, sf0001, period=Period.month(2025, 2), warehouse=scratch_dir)
+    assert feb.select("from_date").distinct().collect()[0][0].month == 2
+    saved = Warehouse(scratch_dir).read(spark, "missing_item_monthly")
+    after = {r.from_date: r["count"] for r in saved.groupBy("from_date").count().collect()}
+    assert after == before
+    assert saved.where(F.month("from_date") == 2).count() == before[feb.first().from_date]
