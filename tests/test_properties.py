@@ -110,6 +110,17 @@ def test_summaries_add_up_to_the_fact(spark, sf001, scratch_dir):
     assert items.agg(F.sum("sales_amount")).first()[0] == pytest.approx(item_total)
 
 
+def test_day_partitioned_write_keeps_few_files_per_day(spark, sf001, scratch_dir):
+    daily = jobs.build_sales_by_date_store(spark, sf001, warehouse=scratch_dir)
+    days = daily.select("sales_date").distinct().count()
+    table = os.path.join(scratch_dir, "sales_by_date_store")
+    folders = [d for d in os.listdir(table) if d.startswith("sales_date=")]
+    files = [f for d in folders for f in os.listdir(os.path.join(table, d)) if f.endswith(".parquet")]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(folders) == days
+    assert days <= len(files) <= days + tasks
+
+
 # --- the odd tables: nulls, repeated rows and repeated keys -------------------------
 
 ODD_KEYS = [

@@ -79,6 +79,13 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def _write_tasks(spark: SparkSession) -> int:
+    """Tasks for a partitioned write: the session's shuffle partition count,
+    which a cluster sizes to its data, or the default parallelism."""
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
+    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+
+
 def default_warehouse_root(spark: SparkSession) -> str:
     """The warehouse root the jobs use unless told otherwise."""
     return _join(shared_folder(spark), "tillroll_warehouse")
@@ -123,7 +130,12 @@ class Warehouse:
         if cluster_by is None:
             cluster_by = spec.cluster_by if spec else ()
         layout = [*partition_by, *cluster_by]
-        if layout:
+        if partition_by:
+            # A fixed task count stops adaptive execution from merging a small
+            # table into one task that writes every day folder in turn; range
+            # order keeps each task on contiguous days, so files <= days + tasks.
+            df = df.repartitionByRange(_write_tasks(df.sparkSession), *layout).sortWithinPartitions(*layout)
+        elif layout:
             df = df.repartitionByRange(*layout).sortWithinPartitions(*layout)
         target = path or self.path(name)
         writer = df.write.mode("overwrite").option(
