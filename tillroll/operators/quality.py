@@ -61,11 +61,15 @@ def check_unique(star: Star) -> DataFrame:
 
 
 def orphans(fact: DataFrame, fact_name: str, key: str, dim: DataFrame, dim_name: str) -> DataFrame:
-    """Fact rows whose non-null key matches no dimension key exactly."""
+    """Fact rows whose non-null key matches no dimension key exactly.
+
+    Rows are counted per key before the join, so the join sees one row per
+    key however many lines a hot store or SKU has.
+    """
+    per_key = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
     n = (
-        fact.where(F.col(key).isNotNull())
-        .join(dim.select(key).distinct(), key, "left_anti")
-        .agg(F.count(F.lit(1)).alias("violations"))
+        per_key.join(dim.select(key).distinct(), key, "left_anti")
+        .agg(F.coalesce(F.sum("lines"), F.lit(0)).alias("violations"))
     )
     return n.select(
         F.lit(fact_name).alias("table_name"),
