@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_dedup, language_id, mixing, near_dedup, quality, scoring
+from tillroll.llm import decontamination, exact_dedup, language_id, license_scan, mixing, near_dedup, quality, scoring
 from tillroll.llm.shared import bucket_of, run_folder
 
 
@@ -46,3 +46,13 @@ def score_quality(spark: SparkSession, source_dir: str) -> DataFrame:
     """A quality score of every text, learned from the labels of two of three documents."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
     return quality.score_quality(documents(spark, source_dir), labels, bucket_of(F.col("doc_id"), 3) == 1)
+
+
+def find_benchmark_quotations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that quote items of the evaluation set, within a tenth of edits."""
+    return decontamination.find_quotations(documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def find_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License notices quoted in documents."""
+    return license_scan.find_licenses(documents(spark, source_dir))
