@@ -6,12 +6,19 @@ Each job takes a ``SparkSession`` and the folder holding ``documents.parquet`` (
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import decontamination, exact_dedup, language_id, license_scan, mixing, near_dedup, quality, scoring
+from tillroll.llm import (
+    decontamination, exact_dedup, language_id, license_scan, mixing, near_dedup, personal_data, quality, scoring, token_files,
+)
 from tillroll.llm.shared import bucket_of, run_folder
 
+# Ends every document in the token files.
+END_ID = 2
+
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
@@ -56,3 +63,30 @@ def find_benchmark_quotations(spark: SparkSession, source_dir: str) -> DataFrame
 def find_licenses(spark: SparkSession, source_dir: str) -> DataFrame:
     """License notices quoted in documents."""
     return license_scan.find_licenses(documents(spark, source_dir))
+
+
+def write_and_read_tokens(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Token ids of every text written to files and read back: where each document lies and its checksum.
+
+    ``tokenizer`` is a file of the tokenizers library, by default the 49k word vocabulary in ``TOKENIZER_DIR``.
+    """
+    return token_index(spark, documents(spark, source_dir), tokenizer)
+
+
+def token_index(spark: SparkSession, docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    path = run_folder(spark, "token-files")
+    token_files.write_token_files(docs, path, tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), END_ID)
+    return token_files.read_token_index(spark, path)
+
+
+def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data and revealing terms in every text: counts, spans, their digest and the text without them."""
+    found = personal_data.personal_data(documents(spark, source_dir))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    values = F.filter("found", lambda s: s["kind"] != personal_data.TERM)
+    count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in personal_data.KINDS],
+        F.sha2(written(values), 256).alias("base_sha256"), written(F.col("found")).alias("spans"), "sanitised",
+    )

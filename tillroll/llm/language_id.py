@@ -18,10 +18,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import MIX, chunks, mixed
+from tillroll.llm.shared import sampled
 
 RUN = 4                 # letters in the longest run
 SAMPLE_ROWS = 1500      # labelled texts per language, at most, that the models are fitted on
@@ -199,8 +200,7 @@ def identify_languages(
         F.col(ident).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col(text).alias("text"), F.col(lang).alias("lang"),
     )
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = source.where("not held_out and lang is not null and text is not null").withColumn("turn", turn).where(F.col("turn") <= sample_rows)
+    sample = sampled(source.where("not held_out and lang is not null and text is not null"), sample_rows, "doc_id", "lang")
     counts = (
         sample.where("turn % 5 != 0").select("lang", "text").mapInArrow(_count_runs, "lang string, run string, n long")
         .groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()

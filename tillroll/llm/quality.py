@@ -10,21 +10,22 @@ score can be read as a sum of named contributions.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from functools import partial
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import chunks
+from tillroll.llm.shared import sampled
 
 FEATURES = (
     "log_words", "mean_word_bytes", "distinct_words", "symbol_share", "capital_share", "digit_share",
     "marked_words", "words_per_line", "repeated_lines", "top_word_share",
 )
-SAMPLE_ROWS = 20000  # labelled texts, at most, that the model is fitted on
+SAMPLE_ROWS = 10000  # texts per label, at most, that the model is fitted on
 BINS = 32
 PAIR_BINS = 8
 PAIRS = 3
@@ -151,34 +152,46 @@ def _described(batches):
             yield pa.RecordBatch.from_arrays([chunk.column("label"), pa.array(described, pa.list_(pa.float64()))], ["label", "features"])
 
 
-def _scored(batches, model: AdditiveModel):
-    for batch in batches:
-        for chunk in chunks(batch):
-            scores = model.scores(np.array([features(t) for t in chunk.column("text").to_pylist()]))
-            yield pa.RecordBatch.from_arrays([chunk.column("doc_id"), chunk.column("held_out"), pa.array(scores)], ["doc_id", "held_out", "score"])
-
-
-def score_quality(
+def learn(
     docs: DataFrame, labels: DataFrame, held_out: Column, ident: str = "doc_id", text: str = "text", label: str = "quality",
     sample_rows: int = SAMPLE_ROWS,
-) -> DataFrame:
-    """Score every text with a model learned from labelled rows where ``held_out`` is not true.
+) -> AdditiveModel | None:
+    """Fit the model on labelled texts where ``held_out`` (over the id column) is not true; None without any.
 
-    Returns one row per input row: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``
-    (1 from a score of 0.5). ``labels`` has the id and a 0/1 label; null labels teach nothing.
-    Null and empty texts are scored as texts without words. At most ``sample_rows`` labelled texts,
-    in the order of a hash of their ids, are used for learning. Without any, every score is 0.5.
+    ``labels`` has the id and a 0/1 label; null labels teach nothing. At most ``sample_rows``
+    texts per label, chosen by a hash of their ids, are used.
     """
-    source = docs.select(F.col(ident).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), F.col(text).alias("text"))
-    known = labels.where(F.col(label).isNotNull()).select(F.col(ident).cast("long").alias("doc_id"), F.col(label).cast("double").alias("label"))
-    chosen = (
-        source.where("not held_out").select("doc_id").join(known, "doc_id").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
-    )
-    sample = source.join(F.broadcast(chosen), "doc_id").select("label", "text").mapInArrow(_described, "label double, features array<double>").toPandas()
+    known = labels.where(F.col(label).isNotNull() & F.col(ident).isNotNull() & ~F.coalesce(held_out, F.lit(False)))
+    known = known.select(F.col(ident).cast("long").alias("doc_id"), F.col(label).cast("double").alias("label")).distinct()
+    chosen = sampled(known, sample_rows, "doc_id", "label").select("doc_id", "label")
+    texts = docs.select(F.col(ident).cast("long").alias("doc_id"), F.col(text).alias("text")).join(F.broadcast(chosen), "doc_id")
+    sample = texts.select("label", "text").mapInArrow(_described, "label double, features array<double>").toPandas()
     if sample.empty:
-        return source.select("doc_id", "held_out", F.lit(0.5).alias("score"), F.lit(1).alias("predicted"))
+        return None
     order = np.lexsort([*np.stack(sample["features"]).T, sample["label"]])
-    model = fit(np.stack(sample["features"])[order], sample["label"].to_numpy()[order])
-    scored = source.mapInArrow(partial(_scored, model=model), "doc_id long, held_out boolean, score double")
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return fit(np.stack(sample["features"])[order], sample["label"].to_numpy()[order])
+
+
+def score(text: Column, model: AdditiveModel | None) -> Column:
+    """The model's score of a text, from 0 to 1; 0.5 for every text without a model."""
+    if model is None:
+        return F.lit(0.5)
+
+    @F.pandas_udf("double")
+    def scores(texts: pd.Series) -> pd.Series:
+        return pd.Series(model.scores(np.array([features(t) for t in texts]).reshape(-1, len(FEATURES))))
+
+    return scores(text)
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, held_out: Column, ident: str = "doc_id", text: str = "text", **options) -> DataFrame:
+    """Score every text with a model learned from labelled rows where ``held_out`` is not true.
+
+    Returns one row per input row: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted``
+    (1 from a score of 0.5). Null and empty texts are scored as texts without words; repeated rows get
+    equal scores. ``options`` are those of ``learn``.
+    """
+    model = learn(docs, labels, held_out, ident, text, **options)
+    return docs.select(
+        F.col(ident).cast("long").alias("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out"), score(F.col(text), model).alias("score")
+    ).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
