@@ -20,6 +20,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",  # else each partition reserves disk for its logs
 }
 
 
@@ -42,8 +43,9 @@ def update_ledger(
 ) -> DataFrame:
     """Feed the unseen files under ``path`` into the keyed state and return the state:
     one row (digest, keeper, place, copies) per distinct digest."""
-    session = spark.newSession()
-    for name, value in STATE_SETTINGS.items():
+    session = spark.newSession()  # does not take over settings made at run time
+    partitions = {"spark.sql.shuffle.partitions": spark.conf.get("spark.sql.shuffle.partitions")}
+    for name, value in (STATE_SETTINGS | partitions).items():
         session.conf.set(name, value)
     parent, _, name = path.rstrip("/").rpartition("/")
     stream = (
