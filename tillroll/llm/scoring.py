@@ -6,17 +6,18 @@ how many longer ones a byte followed it (update exclusion). A byte that never fo
 context is reached by an escape to the next shorter context, where the bytes of the longer one
 are excluded. Every distinct follower gives half a count to the escape (method D).
 
-The trie is a set of tables, one per context length, keyed by packed bytes. No context has more
-than 256 followers, so no join or window over it is skewed, and the trie may outgrow any one
-machine. Documents are dealt to blocks. Each block asks for the distinct byte runs and words it
+The trie is a table of byte runs, packed into integers. It is worked out branch by branch, a branch
+being the contexts with the same last two bytes, so it may outgrow any one machine. Documents are dealt to blocks. Each block asks for the distinct byte runs and words it
 contains and gets back their log-probabilities and counts, then adds them up per document.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import chunks, hashed_words
@@ -25,7 +26,7 @@ from tillroll.llm.shared import lower_ascii, settled
 ORDER = 5
 EDGE = b"\xff"  # never a byte of UTF-8: stands before a text's first byte and after its last
 DISCOUNT = 0.5
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 48 << 20
 END_WORD = 0    # the key of the end token
 BYTES, WORDS = 0, 1
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -112,47 +113,74 @@ def _scores(table: pa.Table, answers: pa.Table, order: int, smoothing: float) ->
     return pa.concat_tables(out)
 
 
-def _log_share(n: str, total: str, distinct: str, escaped: str) -> Column:
+@dataclass
+class Level:
+    """The trie's contexts of one length: a row per byte run (sorted), with its count, the count and number
+    of distinct bytes of its context, and a byte's log10 probability once its context has been left."""
+
+    keys: np.ndarray
+    n: np.ndarray
+    total: np.ndarray
+    distinct: np.ndarray
+    escaped: np.ndarray
+
+    def log_probabilities(self) -> np.ndarray:
+        return _log_share(self.n, self.total, self.distinct, self.escaped)
+
+
+def _log_share(n, total, distinct, escaped) -> np.ndarray:
     """log10 of a byte's share of its context: its count less the discount, or the escape's share
     and what follows the escape. A context without followers is left at no cost."""
-    seen = F.log10((F.col(n) - DISCOUNT) / F.col(total))
-    escape = F.when(F.col(distinct) > 0, F.log10(F.col(distinct) * DISCOUNT / F.col(total))).otherwise(0.0)
-    return F.when(F.col(n) > 0, seen).otherwise(escape + F.col(escaped))
+    seen = np.log10(np.maximum(n - DISCOUNT, DISCOUNT) / np.maximum(total, 1))
+    escape = np.where(distinct > 0, np.log10(np.maximum(distinct, 1) * DISCOUNT / np.maximum(total, 1)), 0.0)
+    return np.where(n > 0, seen, escape + escaped)
+
+
+def next_level(keys: np.ndarray, n: np.ndarray, shorter: Level | None, length: int) -> Level:
+    """Contexts of ``length`` bytes, given the level of the next shorter ones."""
+    context = np.unique(keys >> 8, return_inverse=True)[1]
+    over = lambda values: np.bincount(context, values)[context]
+    seen = n > 0
+    total, distinct = over(n), over(seen)
+    if shorter is None:  # below the empty context every byte not seen at all is equally likely
+        escaped = -np.log10(np.maximum(256 - distinct, 1))
+    else:
+        at = np.searchsorted(shorter.keys, keys & ((1 << 8 * length) - 1))
+        left = shorter.total[at] - over(np.where(seen, shorter.n[at], 0))
+        escaped = _log_share(shorter.n[at], left, shorter.distinct[at] - distinct, shorter.escaped[at])
+    return Level(keys, n, total, distinct, np.where(seen, 0.0, escaped))
+
+
+def _branch(table: pa.Table, shorter: Level, order: int) -> pa.Table:
+    """Values of all runs that share the two bytes before the last, from the trie's level of one-byte contexts."""
+    keys = table.column("key").to_numpy()
+    sort = np.argsort(keys)
+    levels = [(keys[sort], table.column("n").to_numpy()[sort])]
+    for length in range(order - 1, 1, -1):
+        suffixes, which = np.unique(levels[-1][0] & ((1 << 8 * (length + 1)) - 1), return_inverse=True)
+        levels.append((suffixes, np.bincount(which, levels[-1][1] > 0)))
+    for length, (keys, n) in enumerate(reversed(levels), 2):
+        shorter = next_level(keys, n, shorter, length)
+    return pa.table({"key": shorter.keys, "value": shorter.log_probabilities()})
 
 
 def run_log_probabilities(runs: DataFrame, order: int = ORDER) -> DataFrame:
     """The trie's log10 probability of the last byte of each packed run given those before it.
 
-    ``runs`` has one row (key, n) per distinct run of ``order`` + 1 bytes, n its training count,
-    0 for runs to score that never occur there. Level by level, ``escaped`` is the log-probability
-    of a byte once its context has been left for the next shorter one.
+    ``runs`` has one row (key, n) per distinct run of ``order`` + 1 bytes (``order`` is 2 or more), n its
+    training count, 0 for runs to score that never occur there. The levels of no and of one context
+    byte have at most 256 and 65,536 rows and are sent to all tasks; longer contexts are whole within
+    the branch of their last two bytes.
     """
-    levels = {order: runs.select("key", "n")}
-    for length in range(order - 1, -1, -1):
-        suffix = F.col("key").bitwiseAND(F.lit((1 << 8 * (length + 1)) - 1)).alias("key")
-        levels[length] = levels[length + 1].groupBy(suffix).agg(F.count_if(F.col("n") > 0).alias("n"))
-    shorter = None
-    for length in range(order + 1):
-        mask = (1 << 8 * (length + 1)) - 1
-        level = levels[length]
-        context = Window.partitionBy(F.shiftright("key", 8))
-        if shorter is None:
-            level = level.withColumns({"outer_n": F.lit(0), "outer_all": F.lit(0), "outer_distinct": F.lit(256), "outer_escaped": F.lit(0.0)})
-        else:
-            outer = shorter.select(F.col("key").alias("outer"), *[F.col(c).alias(f"outer_{c}") for c in ("n", "all", "distinct", "escaped")])
-            level = level.join(outer, F.col("key").bitwiseAND(F.lit(mask >> 8)) == F.col("outer")).drop("outer")
-        seen = F.col("n") > 0
-        level = level.withColumns({
-            "all": F.sum("n").over(context),
-            "distinct": F.count_if(seen).over(context),
-            "left_n": F.col("outer_all") - F.sum(F.when(seen, F.col("outer_n")).otherwise(0)).over(context),
-        }).withColumn("left_distinct", F.col("outer_distinct") - F.col("distinct"))
-        if shorter is None:  # below the empty context every byte not seen at all is equally likely
-            escaped = F.when(F.col("left_distinct") > 0, -F.log10("left_distinct")).otherwise(0.0)
-        else:
-            escaped = _log_share("outer_n", "left_n", "left_distinct", "outer_escaped")
-        shorter = level.withColumn("escaped", F.when(~seen, escaped).otherwise(0.0)).select("key", "n", "all", "distinct", "escaped")
-    return shorter.select("key", _log_share("n", "all", "distinct", "escaped").alias("value"))
+    pairs = (
+        runs.where("n > 0").select(F.col("key").bitwiseAND(F.lit(0xFFFFFF)).alias("run")).distinct()
+        .groupBy(F.col("run").bitwiseAND(F.lit(0xFFFF)).alias("key")).agg(F.count(F.lit(1)).alias("n")).toPandas()
+    )
+    one = np.bincount(pairs["key"].to_numpy(np.int64), pairs["n"].to_numpy(), 1 << 16)
+    none = (one.reshape(256, 256) > 0).sum(axis=0)
+    root = next_level(np.arange(1 << 16), one, next_level(np.arange(256), none, None, 0), 1)
+    branch = F.shiftright("key", 8).bitwiseAND(F.lit(0xFFFF))
+    return runs.groupBy(branch).applyInArrow(lambda table: _branch(table, root, order), "key long, value double")
 
 
 def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text: str = "text", order: int = ORDER) -> DataFrame:
@@ -174,7 +202,7 @@ def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text:
     requests = settled(
         dealt.groupBy("block").applyInArrow(lambda table: _requests(table, order), "block long, kind int, key long, n long"), "trie-requests"
     )
-    counts = requests.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    counts = settled(requests.groupBy("kind", "key").agg(F.sum("n").alias("n")), "trie-counts")
     words = counts.where(F.col("kind") == WORDS)
     train_tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     values = run_log_probabilities(counts.where(F.col("kind") == BYTES).select("key", "n"), order).select(F.lit(BYTES).alias("kind"), "key", "value")
