@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -14,6 +15,7 @@ from tillroll.functions.period import Period
 from tillroll.plans import assortment, kpis as kpi_plans
 from tillroll.plans.sql import reference_sql
 from tillroll.sources.raw import sales_in_period
+from tillroll.sources.warehouse import Warehouse
 
 SQL = reference_sql()
 
@@ -24,6 +26,8 @@ def test_sales_read_without_range_is_refused(spark, sf0001):
     sales = jobs.read_table(spark, sf0001, "fact_sales")
     with pytest.raises(ValueError, match="date range"):
         sales_in_period(sales, None)
+    with pytest.raises(ValueError, match="date range"):
+        jobs.sales_in_period(spark, sf0001)
 
 
 def test_reversed_period_is_refused():
@@ -110,15 +114,19 @@ def test_summaries_add_up_to_the_fact(spark, sf001, scratch_dir):
     assert items.agg(F.sum("sales_amount")).first()[0] == pytest.approx(item_total)
 
 
-def test_day_partitioned_write_keeps_few_files_per_day(spark, sf001, scratch_dir):
-    daily = jobs.build_sales_by_date_store(spark, sf001, warehouse=scratch_dir)
-    days = daily.select("sales_date").distinct().count()
-    table = os.path.join(scratch_dir, "sales_by_date_store")
-    folders = [d for d in os.listdir(table) if d.startswith("sales_date=")]
-    files = [f for d in folders for f in os.listdir(os.path.join(table, d)) if f.endswith(".parquet")]
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert len(folders) == days
-    assert days <= len(files) <= days + tasks
+def test_a_large_day_becomes_several_files_and_a_small_one_a_single_file(spark, scratch_dir):
+    day = F.when(F.col("id") < 300_000, F.lit("2025-01-01")).otherwise(F.lit("2025-01-02")).cast("date")
+    lines = spark.range(0, 300_100, 1, 16).select(
+        day.alias("sales_date"), F.sha2(F.col("id").cast("string"), 256).alias("ticket_id"), F.lit("S1").alias("store_id")
+    )
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4m")
+    try:
+        path = Warehouse(scratch_dir).write(lines, "lines", partition_by=("sales_date",), cluster_by=("store_id",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {day: len(glob.glob(f"{path}/sales_date={day}/*.parquet")) for day in ("2025-01-01", "2025-01-02")}
+    assert files["2025-01-01"] > 2 and files["2025-01-02"] == 1
+    assert spark.read.parquet(path).count() == 300_100
 
 
 # --- the odd tables: nulls, repeated rows and repeated keys -------------------------
@@ -146,7 +154,7 @@ def _plan(df) -> str:
 
 
 def test_date_range_reaches_the_scan(spark, sf001):
-    plan = _plan(jobs.sales_in_period(spark, sf001))
+    plan = _plan(jobs.sales_in_period(spark, sf001, period=jobs.MONTH))
     assert "PushedFilters: [IsNotNull(sales_date), GreaterThanOrEqual(sales_date,2025-01-01)" in plan
 
 
@@ -170,7 +178,7 @@ def test_top_items_use_a_group_limit(spark, sf001):
 
 def test_trailing_window_reads_back_27_days(spark, sf001):
     rows = jobs.store_bpsd_trailing_28d(spark, sf001).where(F.col("sales_date") == dt.date(2025, 1, 1)).collect()
-    assert rows and all(r.window_days >= 1 for r in rows)
+    assert rows and max(r.window_days for r in rows) > 20  # December's days count on the first of January
 
 
 # --- approximate counts and clean dimensions ----------------------------------------

@@ -13,6 +13,7 @@ SQL = reference_sql()
 
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_job_matches_reference_sql(spark, sf001, name):
-    actual = getattr(jobs, name)(spark, sf001).toPandas()
+    options = {"period": jobs.MONTH} if name == "sales_in_period" else {}
+    actual = getattr(jobs, name)(spark, sf001, **options).toPandas()
     expected = duckdb_result(sf001, SQL[name])
     assert_same_rows(actual, expected)

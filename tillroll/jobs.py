@@ -111,7 +111,7 @@ def assortment_gap(
     """The monthly gap run: compute, replace table missing_item_monthly, read back."""
     wh = _wh(spark, warehouse, source_dir)
     gap = _gap_parts(spark, source_dir, period, n).gap
-    assortment.save_gap(wh, gap.orderBy("from_date", "to_date", "store_id"), replace_months_only=False)
+    assortment.save_gap(wh, gap)
     saved = wh.read(spark, MISSING_ITEM_MONTHLY.name)
     return saved.where((F.col("from_date") == F.lit(period.from_date)) & (F.col("to_date") == F.lit(period.to_date)))
 
@@ -130,11 +130,12 @@ def assortment_gap_by_month(
 ) -> DataFrame:
     """The gap of every month of a year (or of the months of ``period``,
     each clipped to it) in one job; saved months are kept and only the
-    months of this run are replaced, so rerunning one month replaces it."""
-    wh = _wh(spark, warehouse, source_dir)
+    months of this run are replaced, so rerunning one month replaces it. The default
+    warehouse is not that of ``assortment_gap``, which replaces its whole table."""
+    wh = Warehouse(warehouse or f"{_wh(spark, None, source_dir).root}/by_month")
     period = period or Period.year(year)
     gap = _gap_parts(spark, source_dir, period, n, monthly=True).gap
-    assortment.save_gap(wh, gap.orderBy("from_date", "to_date", "store_id"), replace_months_only=True)
+    assortment.save_gap(wh, gap, [month.from_date for month in period.months()])
     return wh.read(spark, MISSING_ITEM_MONTHLY.name).where(period.contains("from_date"))
 
 
@@ -440,8 +441,8 @@ def inventory_cover(spark: SparkSession, source_dir: str, *, period: Period = MO
 
 # --- lines ----------------------------------------------------------------------
 
-def sales_in_period(spark: SparkSession, source_dir: str, *, period: Period | None = MONTH) -> DataFrame:
-    """The receipt lines of one date range; no range is refused."""
+def sales_in_period(spark: SparkSession, source_dir: str, *, period: Period | None = None) -> DataFrame:
+    """The receipt lines of one date range; a call without a range is refused."""
     return _sales_in_period(read_table(spark, source_dir, "fact_sales"), period)
 
 

@@ -216,14 +216,17 @@ def regional_assortment_gap(
     return gp.gap.orderBy(*BOUNDS, "store_id")
 
 
-def save_gap(warehouse: Warehouse, gap: DataFrame, *, replace_months_only: bool) -> str:
-    """Write the gap as table missing_item_monthly, rows ordered by
-    from_date, to_date, store_id.
+def save_gap(warehouse: Warehouse, gap: DataFrame, from_dates: list | None = None) -> None:
+    """Save the gap as table missing_item_monthly, rows ordered by from_date, to_date, store_id.
 
-    ``replace_months_only`` keeps the other months already saved and replaces
-    only the months present in ``gap``; otherwise the table is replaced.
+    With ``from_dates``, only the periods that start on these days are replaced, and one
+    without rows is emptied; otherwise the whole table is replaced.
     """
-    return warehouse.write(gap.select(*GAP_COLUMNS), MISSING_ITEM_MONTHLY, replace_partitions=replace_months_only)
+    gap = gap.select(*GAP_COLUMNS)
+    if from_dates is None:
+        warehouse.write(gap, MISSING_ITEM_MONTHLY)
+    else:
+        warehouse.replace(gap, MISSING_ITEM_MONTHLY, from_dates)
 
 
 def assortment_grid(parts: GapParts) -> DataFrame:

@@ -150,26 +150,20 @@ def quarantine_sales_lines(
 def merge_restated_days(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """Merge a re-sent batch whose days replace those days of the sales fact.
 
-    The days present in the batch are replaced in fact_sales (dynamic
-    partition overwrite), then both summaries are recomputed for exactly
-    those days from the merged fact and only their day partitions are
-    rewritten. Running the same merge twice gives the same tables.
-    Returns the daily summary after the merge.
+    Both summaries are then recomputed for exactly those days from the merged fact. A day that is
+    left without summary rows loses its old ones. Lines without a date restate no day: those
+    already loaded stay, and those of the batch are not merged, since a second run would double
+    them (``quarantine_sales_lines`` keeps such lines with their reason). Running the same merge
+    twice gives the same tables. Returns the daily summary after the merge.
     """
     spark = batch.sparkSession
-    batch = conform(batch, FACT_SALES)
-    warehouse.write(batch, FACT_SALES, replace_partitions=True)
-    bounds = batch.agg(F.min("sales_date").alias("lo"), F.max("sales_date").alias("hi")).first()
-    if bounds.lo is not None:
-        days = batch.where(F.col("sales_date").isNotNull()).select("sales_date").distinct()
-        fact = warehouse.read(spark, FACT_SALES.name)
-        restated = fact.where(F.col("sales_date").between(F.lit(bounds.lo), F.lit(bounds.hi))).join(
-            F.broadcast(days), "sales_date", "left_semi"
-        )
-        warehouse.write(daily_store_summary(restated), SALES_BY_DATE_STORE, replace_partitions=True)
-        warehouse.write(
-            item_time_summary(restated), SALES_BY_TIME_RANGE_DATE_STORE_ITEM, replace_partitions=True
-        )
+    batch = conform(batch, FACT_SALES).where(F.col("sales_date").isNotNull())
+    days = [row.sales_date for row in batch.select("sales_date").distinct().collect()]  # calendar days
+    if days:
+        warehouse.replace(batch, FACT_SALES, days)
+        restated = warehouse.read(spark, FACT_SALES.name).where(F.col("sales_date").isin(days))
+        warehouse.replace(daily_store_summary(restated), SALES_BY_DATE_STORE, days)
+        warehouse.replace(item_time_summary(restated), SALES_BY_TIME_RANGE_DATE_STORE_ITEM, days)
     return warehouse.read(spark, SALES_BY_DATE_STORE.name)
 
 

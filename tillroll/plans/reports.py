@@ -361,8 +361,9 @@ def denominator_distortion(fact_sales: DataFrame, period: Period) -> DataFrame:
 def store_rank_in_zone(fact_sales: DataFrame, store_detail: DataFrame, period: Period) -> DataFrame:
     """Each branch's rank within its zone by sales per store-day, highest first.
 
-    Equal BPSDs share a rank and the next rank skips. The window holds one
-    row per store of the zone, never receipt lines.
+    Equal BPSDs share a rank and the next rank skips. Ranks compare whole cents per store-day,
+    one rounded division, so equal ratios are equal numbers. The window holds one row per store
+    of the zone, never receipt lines.
     """
     per_store = (
         store_day_totals(trading_lines(fact_sales, period))
@@ -375,7 +376,7 @@ def store_rank_in_zone(fact_sales: DataFrame, store_detail: DataFrame, period: P
     zone = Window.partitionBy("zone")
     return per_store.select(
         "zone", "store_id", F.col("storeday").cast("long").alias("storeday"), "sales_amount", "bpsd",
-        F.rank().over(zone.orderBy(F.desc_nulls_last("bpsd"))).cast("long").alias("rank_in_zone"),
+        F.rank().over(zone.orderBy((F.col("sales_cents") / F.col("storeday")).desc_nulls_last())).cast("long").alias("rank_in_zone"),
         F.count(F.lit(1)).over(zone).cast("long").alias("stores_in_zone"),
     )
 

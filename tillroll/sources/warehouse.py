@@ -1,12 +1,12 @@
 """A path-based warehouse of Parquet tables.
 
 Each table is a folder under the warehouse root. Fact and summary tables are
-partitioned by day; within a day, rows are range-partitioned and sorted on
-the table's cluster keys, so every day holds a few files whose min/max
-statistics let scans skip row groups by store or item. Writes either replace
-the whole table or, for incremental jobs, only the partitions present in the
-written rows (dynamic partition overwrite), which makes a rerun of a day or a
-month replace exactly that day or month and never append twice.
+partitioned by day. A day is one file, or several of the session's target size,
+each sorted on the table's cluster keys, so its min/max statistics let scans skip
+row groups by store or item. Writes either replace the whole table or, for
+incremental jobs, only the partitions present in the written rows (dynamic
+partition overwrite) together with those the caller names as replaced, so a rerun
+of a day or a month never appends twice and leaves nothing stale.
 
 The root is any Hadoop-compatible URI shared by the cluster (HDFS, object
 store, or a local folder in tests).
@@ -16,15 +16,16 @@ from __future__ import annotations
 
 import json
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.sources.schemas import ALL_TABLES, TableSpec
 
-
 def _join(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
@@ -79,11 +80,17 @@ def shared_folder(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def _write_tasks(spark: SparkSession) -> int:
-    """Tasks for a partitioned write: the session's shuffle partition count,
-    which a cluster sizes to its data, or the default parallelism."""
-    setting = spark.conf.get("spark.sql.shuffle.partitions", "")
-    return int(setting) if setting.isdigit() else spark.sparkContext.defaultParallelism
+@contextmanager
+def _unmerged_tasks(spark: SparkSession) -> Iterator[None]:
+    """While a day-partitioned table is written, keep its small tasks apart: merged into one, they
+    would write hundreds of day folders in turn."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def default_warehouse_root(spark: SparkSession) -> str:
@@ -97,11 +104,6 @@ class Warehouse:
 
     root: str
 
-    @classmethod
-    def fresh(cls, spark: SparkSession, label: str = "warehouse") -> "Warehouse":
-        """A new warehouse in the cluster's shared folder, unique to this run."""
-        return cls(_join(shared_folder(spark), f"{label}-{uuid.uuid4().hex[:12]}"))
-
     def path(self, table: str) -> str:
         return _join(self.root, table)
 
@@ -131,10 +133,9 @@ class Warehouse:
             cluster_by = spec.cluster_by if spec else ()
         layout = [*partition_by, *cluster_by]
         if partition_by:
-            # A fixed task count stops adaptive execution from merging a small
-            # table into one task that writes every day folder in turn; range
-            # order keeps each task on contiguous days, so files <= days + tasks.
-            df = df.repartitionByRange(_write_tasks(df.sparkSession), *layout).sortWithinPartitions(*layout)
+            # Each day goes to one task. Adaptive execution splits those above its target size,
+            # so a large day becomes several files of that size, each sorted on the cluster keys.
+            df = df.hint("rebalance", *partition_by).sortWithinPartitions(*layout)
         elif layout:
             df = df.repartitionByRange(*layout).sortWithinPartitions(*layout)
         target = path or self.path(name)
@@ -143,7 +144,8 @@ class Warehouse:
         )
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
+        with _unmerged_tasks(df.sparkSession) if partition_by else nullcontext():
+            writer.parquet(target)
         if spec is not None:
             describe = {
                 "table": spec.name,
@@ -155,6 +157,22 @@ class Warehouse:
             write_text(df.sparkSession, _join(target, "_table.json"), json.dumps(describe, indent=1))
         return target
 
+    def replace(self, df: DataFrame, table: TableSpec, values: list) -> None:
+        """Replace the partitions of ``values`` (days or months) with the rows of ``df``.
+
+        A partition without rows in ``df`` is emptied; rows of other partitions, and rows
+        without a value there (null), stay as they are and are not taken from ``df``.
+        """
+        spark, column = df.sparkSession, table.partition_by[0]
+        df = df.where(F.col(column).isin(values))
+        self.write(df, table, replace_partitions=True)
+        filled = {row[0] for row in df.select(column).distinct().collect()}  # one per day at most
+        empty = spark.createDataFrame([], T.StructType([f for f in table.schema.fields if f.name != column]))
+        for value in set(values) - filled:
+            partition = _join(self.path(table.name), f"{column}={value}")
+            if path_exists(spark, partition):
+                empty.write.mode("overwrite").parquet(partition)
+
     def describe(self, spark: SparkSession, table: str) -> dict:
         """The table's description and column comments written beside it."""
         return json.loads(read_text(spark, _join(self.path(table), "_table.json")))

@@ -136,7 +136,7 @@ def refresh_monthly_gap(
         .join(F.broadcast(months), F.trunc(F.col("sales_date"), "month") == months["month"], "left_semi")
     )
     gap = gap_parts(lines, item_detail, fact_inventory, period, n=n, order=order, monthly=True).gap
-    save_gap(warehouse, gap.orderBy("from_date", "to_date", "store_id"), replace_months_only=True)
+    save_gap(warehouse, gap, [row.month for row in months.collect()])
 
 
 def _persisted(body: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
