@@ -47,10 +47,11 @@ def sampled(rows: DataFrame, size: int, ident: str, within: str) -> DataFrame:
     """At most ``size`` rows for every value of ``within``, chosen by a hash of ``ident``.
 
     Rows are counted first, so that each value passes only about twice what it needs on to the
-    task that makes the exact cut, however many rows it has. The column ``turn`` numbers the rows kept, from 1.
+    task that makes the exact cut, however many rows it has. The values are classes to learn, few
+    enough for one model, so their counts are sent to all tasks. The column ``turn`` numbers the rows kept, from 1.
     """
     chance = F.xxhash64(ident) / F.lit(2.0**64) + 0.5
     counts = rows.groupBy(within).agg(F.count(F.lit(1)).alias("rows"))
-    likely = rows.join(counts, within).where(chance * F.col("rows") <= 2 * size + 50).drop("rows")
+    likely = rows.join(F.broadcast(counts), within).where(chance * F.col("rows") <= 2 * size + 50).drop("rows")
     turn = F.row_number().over(Window.partitionBy(within).orderBy(F.xxhash64(ident), *rows.columns))
     return likely.withColumn("turn", turn).where(F.col("turn") <= size)
