@@ -3,7 +3,7 @@
 An item may differ from its quotation by a budget of edits. Split into one piece more than the
 budget, at least one piece must appear unchanged, so an exact multi-pattern search for the pieces
 finds every quotation. Around each hit the item is verified with Myers' bit-parallel edit
-distance. Neighbouring pieces are verified first, with half their parent's budget, which
+distance. Neighbouring pieces are verified first, with their share of the budget, which
 rejects nearly all chance hits after a few characters.
 
 Items are searched for in blocks of bounded size, each in one pass over the documents.
@@ -31,9 +31,8 @@ def plain(text: str | None) -> str:
 
 
 def edit_budget(length: int, rate: float = ERROR_RATE) -> int:
-    """Edits allowed for an item: at most ``rate`` of its length, one less than a power of two,
-    so that the item halves evenly down to budget + 1 pieces."""
-    return (1 << (int(length * rate) + 1).bit_length() - 1) - 1
+    """Edits allowed for an item: ``rate`` of its length, rounded down."""
+    return int(length * rate + 1e-9)
 
 
 def best_match(pattern: str, text: str) -> tuple[int, int]:
@@ -74,15 +73,17 @@ class Piece:
 
 
 def pieces(item: int, text: str, budget: int) -> Iterator[tuple[str, Piece]]:
-    """Halve an item, and its budget, until the budget is used up."""
+    """Split an item into budget + 1 pieces, by halves whose budgets add up to one less than their
+    parent's: with no more edits than the parent may have, one half keeps within its own."""
 
     def split(start: int, stop: int, budget: int, around: tuple) -> Iterator[tuple[str, Piece]]:
         if budget == 0:
             yield text[start:stop], Piece(item, start, around)
             return
-        middle = (start + stop) // 2
-        for a, b in ((start, middle), (middle, stop)):
-            yield from split(a, b, budget // 2, ((start, stop, budget), *around))
+        left = (budget - 1) // 2
+        middle = start + (stop - start) * (left + 1) // (budget + 1)
+        for a, b, share in ((start, middle, left), (middle, stop, budget - 1 - left)):
+            yield from split(a, b, share, ((start, stop, budget), *around))
 
     yield from split(0, len(text), budget, ())
 
@@ -142,7 +143,7 @@ def find_quotations(
     docs: DataFrame, benchmark: DataFrame, ident: str = "doc_id", text: str = "text", item: str = "item_id", item_text: str = "text",
     rate: float = ERROR_RATE,
 ) -> DataFrame:
-    """Evaluation items quoted in documents, within an edit budget of up to ``rate`` of their length.
+    """Evaluation items quoted in documents, within an edit budget of ``rate`` of their length.
 
     Returns one row per document and item: ``doc_id``, ``item_id``, ``edits`` (the fewest found) and
     ``start`` (about where, in characters of the text with single spaces). Case and white space do
