@@ -2,7 +2,8 @@
 
 Notices are templates of a few words to a few paragraphs. A document is cut into overlapping
 windows as long as the templates of a size class and half as long again, so that any quotation lies
-whole in some window. A window and a template that share a MinHash value in any band become a
+whole in some window. Windows run on over neighbouring documents, and what they hold counts for
+each document by itself. A window and a template that share a MinHash value in any band become a
 candidate. With 16 bands of one value each, a window that holds 80 per cent of a template is
 missed with a probability below 0.002 per cent. Candidates are verified by the share of
 the template's word shingles that the window holds.
@@ -93,13 +94,15 @@ def _scan(batches, notices: list[tuple[str, str]], containment: float):
                 for start, column in _candidate_windows(values, size + step, step, minima[size]):
                     template = templates[own[column]]
                     inside = np.flatnonzero(np.isin(values[start : start + size + step], template)) + start
-                    doc = int(np.searchsorted(offsets, inside[0], "right")) - 1 if len(inside) else 0
-                    inside = inside[inside + SHINGLE_WORDS <= offsets[doc + 1]]
-                    share = len(np.unique(values[inside])) / len(template)
-                    if share >= containment:
-                        places = found.setdefault((doc, notices[own[column]][0]), {})
-                        first = int(inside[0] - offsets[doc])
-                        places[first] = max(share, places.get(first, 0.0))
+                    holders = np.searchsorted(offsets, inside, "right") - 1
+                    whole = inside + SHINGLE_WORDS <= offsets[holders + 1]
+                    for doc in np.unique(holders[whole]).tolist():
+                        quoted = inside[whole & (holders == doc)]
+                        share = len(np.unique(values[quoted])) / len(template)
+                        if share >= containment:
+                            places = found.setdefault((doc, notices[own[column]][0]), {})
+                            first = int(quoted[0] - offsets[doc])
+                            places[first] = max(share, places.get(first, 0.0))
             ids = chunk.column("doc_id").to_pylist()
             rows = [(ids[doc], name, max(places.values()), min(places), len(places)) for (doc, name), places in found.items()]
             yield pa.RecordBatch.from_pydict(
