@@ -6,7 +6,8 @@ whole in some window. Windows run on over neighbouring documents, and what they
 each document by itself. A window and a template that share a MinHash value in any band become a
 candidate. With 16 bands of one value each, a window that holds 80 per cent of a template is
 missed with a probability below 0.002 per cent. Candidates are verified by the share of
-the template's word shingles that the window holds.
+the template's word shingles that the window holds; of several licenses that match the same words, the
+best match counts.
 """
 
 from __future__ import annotations
@@ -44,6 +45,27 @@ NOTICES = (
     ("CC BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
     ("CC BY", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("MPL", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("Apache", "licenses this file to You under the Apache License, Version 2.0"),
+    ("BSD", "Licensed under the BSD License"),
+    ("BSD", "Redistribution and use in source and binary forms are permitted provided that the above copyright notice and this "
+            "paragraph are duplicated in all such forms"),
+    ("LGPL", "Licensed under the GNU Lesser General Public License"),
+    ("LGPL", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+             "Public License as published by the Free Software Foundation"),
+    ("LGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+             "Public License as published by the Free Software Foundation"),
+    ("LGPL", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("AGPL", "Licensed under the GNU Affero General Public License"),
+    ("AGPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+             "Public License as published by the Free Software Foundation"),
+    ("ISC", "Licensed under the ISC License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("CC0", "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+            "this software to the public domain worldwide"),
+    ("CC0", "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related Rights"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("EPL", "made available under the terms of the Eclipse Public License"),
+    ("EPL", "The accompanying program is provided under the terms of this Eclipse Public License"),
 )
 
 
@@ -73,6 +95,24 @@ def _candidate_windows(values: np.ndarray, length: int, step: int, minima: np.nd
     return np.unique(np.concatenate(hits), axis=0) * [step, 1] if hits else np.empty((0, 2), np.int64)
 
 
+def _best_licenses(matches: list, notices: list[tuple[str, str]], offsets: np.ndarray) -> dict[tuple[int, str], dict[int, float]]:
+    """Shares by first word for each document and license, from matches (share, template size, notice,
+    document, matching shingles). Where notices of several licenses match mostly the same words, the
+    best match decides, and of equal ones the longest."""
+    found: dict[tuple[int, str], dict[int, float]] = {}
+    decided: dict[int, str] = {}
+    for share, _, notice, doc, quoted in sorted(matches, key=lambda m: (-m[0], -m[1], m[2], m[3], m[4][0])):
+        name, at = notices[notice][0], quoted.tolist()
+        if 2 * sum(decided.get(k, name) != name for k in at) > len(at):
+            continue
+        for k in at:
+            decided.setdefault(k, name)
+        places = found.setdefault((doc, name), {})
+        first = int(quoted[0] - offsets[doc])
+        places[first] = max(share, places.get(first, 0.0))
+    return found
+
+
 def _scan(batches, notices: list[tuple[str, str]], containment: float):
     hashes, offsets = _word_hashes([text for _, text in notices])
     templates = [np.unique(shingles(hashes[a:b], SHINGLE_WORDS)) for a, b in zip(offsets, offsets[1:])]
@@ -86,7 +126,7 @@ def _scan(batches, notices: list[tuple[str, str]], containment: float):
             rows = []
             hashes, offsets = _word_hashes(chunk.column("text").to_pylist())
             values = shingles(hashes, SHINGLE_WORDS)
-            found: dict[tuple[int, str], dict[int, float]] = {}
+            matches = []
             for size, own in classes.items():
                 step = max(1, size // 2)
                 if not len(values):
@@ -100,9 +140,8 @@ def _scan(batches, notices: list[tuple[str, str]], containment: float):
                         quoted = inside[whole & (holders == doc)]
                         share = len(np.unique(values[quoted])) / len(template)
                         if share >= containment:
-                            places = found.setdefault((doc, notices[own[column]][0]), {})
-                            first = int(quoted[0] - offsets[doc])
-                            places[first] = max(share, places.get(first, 0.0))
+                            matches.append((share, len(template), own[column], doc, quoted))
+            found = _best_licenses(matches, notices, offsets)
             ids = chunk.column("doc_id").to_pylist()
             rows = [(ids[doc], name, max(places.values()), min(places), len(places)) for (doc, name), places in found.items()]
             yield pa.RecordBatch.from_pydict(
