@@ -12,6 +12,9 @@ Each module holds one operator over a DataFrame of documents:
 - ``exact_dedup``: groups of identical texts, kept current from a stream.
 - ``token_files``: token ids in compressed, checksummed files.
 - ``personal_data``: personal data and terms that give its owner away.
+- ``packing``: documents packed into training sequences with hardly any room left.
+- ``spelling``: frequent words and the commoner words they are likely meant to be.
+- ``whitening``: embeddings on their principal components, scaled to unit variance.
 
 ``corpus_jobs`` runs each of them over a folder of tables. Nothing else in the library
 imports this package.

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    decontamination, exact_dedup, language_id, license_scan, mixing, near_dedup, personal_data, quality, scoring, token_files,
+    decontamination, exact_dedup, language_id, license_scan, mixing, near_dedup, packing, personal_data, quality, scoring, token_files,
 )
 from tillroll.llm.shared import bucket_of, run_folder
 
-# Ends every document in the token files.
+# Ends every document in the token files, and in packed sequences.
 END_ID = 2
+PACKED_END_ID = 0
 
 
 def documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -79,6 +80,15 @@ def token_index(spark: SparkSession, docs: DataFrame, tokenizer: str | None = No
     return token_files.read_token_index(spark, path)
 
 
+def pack_sequences(spark: SparkSession, source_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All documents packed into sequences of at most 2048 tokens: where each piece lies and its checksum.
+
+    ``tokenizer`` is a byte-level file of the tokenizers library, by default the 50k vocabulary in ``TOKENIZER_DIR``.
+    """
+    file = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(documents(spark, source_dir), file, PACKED_END_ID)
+
+
 def find_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data and revealing terms in every text: counts, spans, their digest and the text without them."""
     found = personal_data.personal_data(documents(spark, source_dir))

@@ -1,0 +1,41 @@
+"""Tokenizing many texts by encoding every distinct word once."""
+
+from __future__ import annotations
+
+import os
+import re
+from itertools import chain
+
+import numpy as np
+
+SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
+# A byte-level tokenizer never joins what these pieces separate: a run of white space but for its last
+# character, a word with the space before it, and what follows a word from a stop or comma on.
+PIECE = re.compile(f"[{SPACE}]+(?![^{SPACE}])| ?[^\\W\\d_]++(?![^{SPACE}.,;:!?])| ?[^{SPACE}]+|[{SPACE}]")
+CACHED_PIECES = 400_000
+
+
+class ByteTokenizer:
+    """Encodes texts with a byte-level tokenizer file, each distinct piece of text once."""
+
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
+        self.tokenizer = Tokenizer.from_file(path)
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(e.ids, "<u4").tobytes() for e in found]
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        pieces = [None if any(s in text for s in self.special) else PIECE.findall(text) for text in texts]
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
+        new = list(set(chain.from_iterable(own for own in pieces if own)).difference(self.known))
+        self.known.update(zip(new, self._encode(new)))
+        ids_of = self.known.__getitem__
+        return [self._encode([text])[0] if own is None else b"".join(map(ids_of, own)) for text, own in zip(texts, pieces)]
