@@ -10,9 +10,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tillroll.llm import packing, spelling, whitening
-from tillroll.llm.word_tokens import ByteTokenizer
+from tillroll.llm.byte_tokens import ByteTokenizer
 
 
 def tokenizer_file() -> str:
@@ -30,12 +31,19 @@ def docs(spark, texts):
 
 # --- tokens -----------------------------------------------------------------------
 
-def test_piecewise_ids_equal_those_of_whole_texts():
-    encode = ByteTokenizer(tokenizer_file())
+def ids_of(text: str) -> bytes:
+    """A text's ids by the tokenizers library itself."""
+    return np.array(Tokenizer.from_file(tokenizer_file()).encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def test_ids_equal_those_of_the_tokenizers_library():
+    encode, library = ByteTokenizer(tokenizer_file()), Tokenizer.from_file(tokenizer_file())
     parts = list(" \t\n\r\x0b\x1c\x85\xa0 　ab'st.,;!1½_é中́") + ["  ", "<|endoftext|>", "'ll", " I'm"]
     draw = random.Random(1)
-    texts = ["", *("".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(5000))]
-    assert encode(texts) == encode._encode(texts)
+    texts = ["", " " * 1_000_000 + "x", *("".join(draw.choices(parts, k=draw.randint(1, 14))) for _ in range(5000))]
+    texts += ["".join(draw.choices("etaoinshrdlucm", k=draw.randint(3, 14))) for _ in range(20_000)]
+    for text, expected in zip(texts, library.encode_batch(texts, add_special_tokens=False)):
+        assert encode(text) == np.array(expected.ids, "<u4").tobytes()
 
 
 # --- packing ----------------------------------------------------------------------
@@ -78,11 +86,11 @@ def test_packed_documents_hold_all_tokens_once(spark):
     table = docs(spark, texts).unionByName(docs(spark, ["repeated id"])).unionByName(docs(spark, ["no id"]).withColumn("doc_id", F.lit(None).cast("long")))
     rows = packing.pack_documents(table, file, 0).collect()
     check_packed(*zip(*((r.length, r.sequence_id, r.offset) for r in rows)), 2048)
-    encode, found = ByteTokenizer(file), defaultdict(list)
+    found = defaultdict(list)
     for r in sorted(rows, key=lambda r: r.start):
         found[r.doc_id].append((r.piece, r.start, r.length, r.ids_crc32))
     for ident, text in list(enumerate(texts))[1:]:
-        ids = encode._encode([text or ""])[0] + bytes(4)
+        ids = ids_of(text or "") + bytes(4)
         total = len(ids) // 4
         assert sum(length for _, _, length, _ in found[ident]) == total
         assert [piece for piece, *_ in found[ident]] == list(range(-(-total // 2048)))

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import chunks
 from tillroll.llm.shared import settled
-from tillroll.llm.word_tokens import ByteTokenizer
+from tillroll.llm.byte_tokens import ByteTokenizer
 
 BLOCK_PIECES = 16_384
 GROUPS = 48             # different lengths left by rounding up
@@ -142,8 +142,8 @@ def _pieces(batches, tokenizer: str, end_id: int, capacity: int):
     for batch in batches:
         for chunk in chunks(batch):
             rows = []
-            for ident, ids in zip(chunk.column("doc_id").to_pylist(), encode([t or "" for t in chunk.column("text").to_pylist()])):
-                ids += end
+            for ident, text in zip(chunk.column("doc_id").to_pylist(), chunk.column("text").to_pylist()):
+                ids = encode(text or "") + end
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total, capacity), total]
                 for piece, (a, b) in enumerate(zip(cuts, cuts[1:])):
