@@ -137,6 +137,7 @@ ODD_KEYS = [
     "check_unique", "check_foreign_keys", "inventory_snapshot_conflicts", "store_days_compare",
     "check_sales_in_lifespan", "best_sellers_by_zone", "sales_enriched", "line_profit", "quarantine_sales_lines",
     "yoy_growth", "growth_drivers", "item_ticket_kpis", "kpis_by_payment", "store_bpsd_trailing_28d", "inventory_cover",
+    "growth_bridge", "growth_by_attribute", "basket_pairs", "dashboard_refresh", "month_end_close", "gap_followup",
 ]
 
 

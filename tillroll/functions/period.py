@@ -69,6 +69,11 @@ class Period:
             y, m = (y + 1, 1) if m == 12 else (y, m + 1)
         return out
 
+    def next_month(self) -> "Period":
+        """The calendar month after the one in which the period ends."""
+        after = _month_end(self.to_date.year, self.to_date.month) + dt.timedelta(days=1)
+        return Period.month(after.year, after.month)
+
     def shifted_years(self, years: int) -> "Period":
         """The same period ``years`` earlier or later.
 

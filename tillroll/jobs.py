@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.period import Period
 from tillroll.operators import dimensions, enrich, inventory, quality, store_days, summaries, velocity
-from tillroll.plans import assortment, kpis as kpi_plans, loads, reports
+from tillroll.plans import assortment, close, dashboard, growth, kpis as kpi_plans, loads, receipts, reports
 from tillroll.sources.raw import Star, read_raw, sales_in_period as _sales_in_period
-from tillroll.sources.schemas import FACT_SALES, MISSING_ITEM_MONTHLY
+from tillroll.sources.schemas import FACT_SALES, MISSING_ITEM_MONTHLY, SALES_TICKETS_BY_DATE_CATEGORY
 from tillroll.sources.warehouse import Warehouse, default_warehouse_root
 from tillroll.streaming import upkeep
 
@@ -177,6 +177,17 @@ def gap_persistence(spark: SparkSession, source_dir: str, *, year: int = YEAR, n
     return assortment.gap_persistence(monthly)
 
 
+def gap_followup(
+    spark: SparkSession, source_dir: str, *, period: Period = Period("2025-01-01", "2025-11-30"), n: int = TOP_N
+) -> DataFrame:
+    """What became of every flagged gap item of the period's months in the month after."""
+    star = read_inputs(spark, source_dir)
+    around = Period(period.from_date, period.next_month().to_date)
+    sales = summaries.Summaries.of_lines(_sales_in_period(star.fact_sales, around))
+    parts = assortment.gap_parts(sales.items, star.item_detail, star.fact_inventory, period, n=n, monthly=True, daily=sales.daily)
+    return assortment.gap_followup(parts, sales, star.fact_inventory.where(around.contains("sales_date")))
+
+
 # --- store days, inventory, dimensions ------------------------------------------
 
 def store_days_observed(spark: SparkSession, source_dir: str, *, period: Period = MONTH) -> DataFrame:
@@ -415,6 +426,76 @@ def growth_drivers(spark: SparkSession, source_dir: str, *, year: int = YEAR) ->
     )
 
 
+def growth_bridge(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+    """Per store: the change in sales against the year before, split into its causes."""
+    current, prior = Period.year(year), Period.year(year - 1)
+    lines = _sales_in_period(read_table(spark, source_dir, "fact_sales"), Period(prior.from_date, current.to_date))
+    return growth.growth_bridge(summaries.Summaries.of_lines(lines), current, prior)
+
+
+def growth_by_attribute(spark: SparkSession, source_dir: str, *, year: int = YEAR) -> DataFrame:
+    """Growth of every store attribute and product tier against the network's."""
+    current, prior = Period.year(year), Period.year(year - 1)
+    star = read_inputs(spark, source_dir)
+    lines = _sales_in_period(star.fact_sales, Period(prior.from_date, current.to_date))
+    return growth.growth_by_attribute(summaries.Summaries.of_lines(lines), star.store_detail, star.item_detail, current, prior)
+
+
+def stored_summaries(
+    spark: SparkSession, source_dir: str, *, warehouse: str | None = None, refresh: bool = True
+) -> summaries.Summaries:
+    """Both stored sales summaries; ``refresh`` builds them anew from all lines first, as does their absence."""
+    wh = _wh(spark, warehouse, source_dir)
+    names = ("sales_by_date_store", "sales_by_time_range_date_store_item")
+    if refresh or not all(wh.exists(spark, name) for name in names):
+        loads.build_summaries(wh, read_table(spark, source_dir, "fact_sales"))
+    return summaries.Summaries(*(wh.read(spark, name) for name in names))
+
+
+def dashboard_refresh(
+    spark: SparkSession, source_dir: str, *, period: Period = Period("2025-01-01", "2025-03-31"),
+    store_filter: Column | None = None, item_filter: Column | None = None, n: int = TOP_N,
+    warehouse: str | None = None, refresh: bool = True,
+) -> DataFrame:
+    """All dashboard panels for one state of the filters, served from the stored summaries.
+
+    By default the first quarter's drinks in the stores of two zones. With ``refresh=False`` the summaries
+    are taken as they are stored, so that a changed filter reads no receipt lines.
+    """
+    stored = stored_summaries(spark, source_dir, warehouse=warehouse, refresh=refresh)
+    return dashboard.dashboard(
+        stored, read_table(spark, source_dir, "store_detail"), read_table(spark, source_dir, "item_detail"), period, n=n,
+        store_filter=F.col("zone").isin("METRO", "NORTHEAST") if store_filter is None else store_filter,
+        item_filter=F.col("group_item") == "Drinks" if item_filter is None else item_filter,
+    )
+
+
+SELECTIONS = {
+    "breakfast": ("Bakery", "Dairy", "Tea & Coffee"),
+    "drinks": ("Water", "Soft Drink", "Tea & Coffee", "Dairy", "Energy"),
+    "snacking": ("Snack", "Confectionery", "Soft Drink"),
+}
+
+
+def item_ticket_summary(
+    spark: SparkSession, source_dir: str, *, selections=SELECTIONS, periods=(*Period.year(YEAR).months(), Period.year(YEAR)),
+    warehouse: str | None = None, refresh: bool = True,
+) -> DataFrame:
+    """Receipt KPIs of any sets of categories over any periods, answered from stored summaries."""
+    wh = _wh(spark, warehouse, source_dir)
+    table = SALES_TICKETS_BY_DATE_CATEGORY
+    if refresh or not wh.exists(spark, table.name):
+        sales = read_table(spark, source_dir, "fact_sales")
+        wh.write(summaries.ticket_summary(sales, read_table(spark, source_dir, "item_detail")), table)
+        wh.write(summaries.daily_store_summary(sales), "sales_by_date_store")
+    return receipts.tickets_of_categories(wh.read(spark, table.name), wh.read(spark, "sales_by_date_store"), selections, periods)
+
+
+def basket_pairs(spark: SparkSession, source_dir: str, *, period: Period = MONTH) -> DataFrame:
+    """Which SKUs are bought together, and how much more often than by chance."""
+    return receipts.basket_pairs(read_table(spark, source_dir, "fact_sales"), period)
+
+
 def denominator_distortion(spark: SparkSession, source_dir: str, *, period: Period = MONTH) -> DataFrame:
     """Per SKU: correct BPSD beside the one counting only its selling days."""
     return reports.denominator_distortion(read_table(spark, source_dir, "fact_sales"), period)
@@ -517,6 +598,16 @@ def publish_star(spark: SparkSession, source_dir: str, *, warehouse: str | None
     return loads.publish_star(_wh(spark, warehouse, source_dir), tables).report
 
 
+def month_end_close(
+    spark: SparkSession, source_dir: str, *, period: Period = MONTH, n: int = TOP_N, warehouse: str | None = None, resume: bool = False,
+) -> DataFrame:
+    """Month-end run from raw tables to the restocking list: quarantine, summaries, published star, gap.
+
+    ``resume=True`` goes on with a run of this month that was stopped."""
+    wh = Warehouse(warehouse or f"{_wh(spark, None, source_dir).root}/month_end")
+    return close.MonthEnd(spark, wh, read_inputs(spark, source_dir), period, n, resume).run()
+
+
 def quarantine_sales_lines(spark: SparkSession, source_dir: str, *, warehouse: str | None = None) -> DataFrame:
     """Write accepted lines to fact_sales and the rest, with reasons, to
     fact_sales_quarantine; returns the quarantined lines."""

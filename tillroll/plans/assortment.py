@@ -29,9 +29,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.joins import join_null_safe
-from tillroll.functions.money import cents, from_cents, ratio
+from tillroll.functions.money import cents, from_cents, money_sum, ratio
 from tillroll.functions.period import Period, clipped_month_bounds
 from tillroll.operators.dimensions import item_attributes, store_attributes
+from tillroll.operators.summaries import Summaries
 from tillroll.operators.velocity import item_totals, rank_items, top_items
 from tillroll.sources.raw import trading_lines
 from tillroll.sources.schemas import MISSING_ITEM_MONTHLY
@@ -82,8 +83,13 @@ def gap_parts(
     order: str = "best",
     monthly: bool = False,
     store_detail: DataFrame | None = None,
+    daily: DataFrame | None = None,
 ) -> GapParts:
-    """Run the gap core; ``store_detail`` given means ranks are per zone."""
+    """Run the gap core; ``store_detail`` given means ranks are per zone.
+
+    With ``daily``, the daily store summary, store-days come from it, and ``fact_sales`` may be the item
+    summary: the run then reads no receipt lines.
+    """
     regional = store_detail is not None
     lines = trading_lines(fact_sales, period).withColumns(_bounds("sales_date", period, monthly))
     scope = list(BOUNDS)
@@ -95,7 +101,8 @@ def gap_parts(
         scope.append("zone")
 
     # 1. active stores with their days, and the network store-days per scope
-    store_days = lines.groupBy(*BOUNDS, "store_id").agg(F.count_distinct("sales_date").cast("long").alias("storeday"))
+    days = lines if daily is None else trading_lines(daily, period).withColumns(_bounds("sales_date", period, monthly))
+    store_days = days.groupBy(*BOUNDS, "store_id").agg(F.count_distinct("sales_date").cast("long").alias("storeday"))
     if regional:
         store_days = store_days.join(zones, "store_id", "left")
     network = store_days.groupBy(*scope).agg(F.sum("storeday").alias("network_storeday"))
@@ -253,6 +260,39 @@ def revenue_uplift(parts: GapParts) -> DataFrame:
     )
 
 
+def gap_followup(parts: GapParts, summaries: Summaries, fact_inventory: DataFrame) -> DataFrame:
+    """What became of each flagged item in the calendar month after its period.
+
+    ``outcome`` is 'sold' if the store sold the item then, otherwise 'restocked' if it stocked or ordered it,
+    'store inactive' if the store had no trading day, or 'still missing'. The projected uplift stands beside
+    what the item really earned.
+    """
+    flagged = revenue_uplift(parts).select(
+        *BOUNDS, "store_id", "category", "item_code", "uplift", F.add_months(F.trunc("from_date", "month"), 1).alias("month")
+    )
+    month = F.trunc("sales_date", "month").alias("month")
+    listed = F.broadcast(parts.top.select("item_code").distinct())  # bounded by the catalogue
+    days = summaries.daily.groupBy(month, "store_id").agg(F.count_distinct("sales_date").alias("next_storeday"))
+    sales = summaries.items.join(listed, "item_code", "left_semi").groupBy(month, "store_id", "item_code").agg(
+        money_sum("sales_amount").alias("next_sales_amount")
+    )
+    stock = fact_inventory.join(listed, "item_code", "left_semi").groupBy(month, "store_id", "item_code").agg(
+        F.sum("order_quantity").alias("next_order_quantity"), F.max("stock_quantity").alias("next_stock_quantity")
+    )
+    outcome = (
+        F.when(F.col("next_sales_amount") > 0, "sold")
+        .when((F.col("next_order_quantity") > 0) | (F.col("next_stock_quantity") > 0), "restocked")
+        .when(F.col("next_storeday") == 0, "store inactive").otherwise("still missing")
+    )
+    return (
+        flagged.join(days, ["month", "store_id"], "left")
+        .join(sales, ["month", "store_id", "item_code"], "left").join(stock, ["month", "store_id", "item_code"], "left")
+        .withColumn("next_storeday", F.coalesce("next_storeday", F.lit(0)))
+        .select(*BOUNDS, "store_id", "category", "item_code", "uplift", "next_storeday", "next_sales_amount",
+                "next_order_quantity", "next_stock_quantity", outcome.alias("outcome"))
+    )
+
+
 def _with_store_days(parts: GapParts) -> DataFrame:
     days = parts.store_days.select(*BOUNDS, "store_id", "storeday")
     is_missing = F.col("missing_item") == "missing"

@@ -2,24 +2,26 @@
 write-audit-publish of the star schema, quarantine of bad receipt lines and
 the merge of a re-sent batch of recent trading days.
 
-Every write is an overwrite: a whole table, or (for incremental jobs) only
-the day partitions present in the written rows. A rerun therefore replaces
-and never appends twice, and a task or executor lost halfway is simply
-retried by Spark, since a job's output becomes visible only at commit.
+Every write replaces: a whole table, or (for incremental jobs) only the day
+partitions of the written rows. A rerun therefore never appends twice. A task
+or executor lost halfway is retried by Spark, and a job that fails leaves the
+rows before it in force.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.quality import classify_sales_lines
 from tillroll.operators.summaries import daily_store_summary, item_time_summary
+from tillroll.sources.files import join, remove_made, write_text
 from tillroll.sources.raw import conform
 from tillroll.sources.schemas import (
     FACT_SALES,
@@ -28,7 +30,8 @@ from tillroll.sources.schemas import (
     STAR_TABLES,
     TableSpec,
 )
-from tillroll.sources.warehouse import Warehouse, path_exists, publish_manifest, write_text
+from tillroll.sources.versions import VersionLog
+from tillroll.sources.warehouse import Warehouse, read_rows
 
 QUARANTINE = TableSpec(
     "fact_sales_quarantine",
@@ -89,40 +92,82 @@ def _audit(df: DataFrame, required) -> DataFrame:
 class PublishResult:
     report: DataFrame
     published: bool
-    manifest: str | None
+    version: int | None
 
 
-def publish_star(warehouse: Warehouse, star: dict[str, DataFrame], namespace: str = "star") -> PublishResult:
-    """Publish the six star tables together, or none of them.
-
-    The tables are first written to a staging folder of this run, then
-    audited from the written files (row counts and nulls in required
-    columns, one aggregate per table). Only if every table is clean does a
-    single manifest write switch the namespace to the new versions, so a
-    reader never sees a mix; otherwise the staging folder is removed and
-    the namespace keeps its previous version.
+@dataclass(frozen=True)
+class PublishedStar:
+    """The star tables as published under one namespace, opened by name.
+
+    Every publication is a version of its own with all six tables. A reader keeps the version that it
+    opened while others are published.
     """
-    spark = next(iter(star.values())).sparkSession
-    ns = Warehouse(f"{warehouse.root.rstrip('/')}/{namespace}")
-    if not path_exists(spark, ns.root):
-        write_text(spark, f"{ns.root}/_namespace", namespace)
-    staging = Warehouse(f"{ns.root}/v_{uuid.uuid4().hex[:12]}")
-    written = {name: staging.write(df, name) for name, df in star.items()}
-    audits = [
-        _audit(staging.read(spark, name), PUBLISH_REQUIRED[name]).select(F.lit(name).alias("table_name"), "*")
-        for name in star
-    ]
-    rows = reduce(DataFrame.unionByName, audits).collect()
-    ok = all(r.null_violations == 0 for r in rows)
-    manifest = None
-    if ok:
-        manifest = publish_manifest(spark, ns.root, written)
-    else:
-        ns.remove(spark, staging.root)
-    report = spark.createDataFrame(
-        [(r.table_name, r.row_count, r.null_violations, ok) for r in rows], REPORT_SCHEMA
-    )
-    return PublishResult(report, ok, manifest)
+
+    warehouse: Warehouse
+    namespace: str = "star"
+
+    @property
+    def root(self) -> str:
+        return join(self.warehouse.root, self.namespace)
+
+    @property
+    def _log(self) -> VersionLog:
+        return VersionLog(self.root)
+
+    def versions(self, spark: SparkSession) -> list[int]:
+        """The numbers of all versions kept, oldest first."""
+        return list(self._log.all(spark))
+
+    def open(self, spark: SparkSession, version: int | None = None) -> dict[str, DataFrame]:
+        """The tables of a version by name, by default of the latest one."""
+        latest = self._log.latest(spark)
+        if latest is None:
+            raise LookupError(f"nothing is published under {self.root}")
+        folders = latest[1] if version is None else self._log.read(spark, version)
+        return {table: read_rows(spark, join(self.root, folder), table) for table, folder in folders.items()}
+
+    def remove(self, spark: SparkSession, version: int) -> None:
+        """Remove an old version that this process published; the latest one stays."""
+        folders = self._log.read(spark, version)
+        if version == self._log.latest(spark)[0]:
+            raise ValueError(f"version {version} is the one in force")
+        self._log.retire(spark, version)
+        for folder in folders.values():
+            remove_made(spark, join(self.root, folder))
+
+    def stage(self) -> Warehouse:
+        """A new folder for the tables of the next version."""
+        return Warehouse(join(self.root, f"v_{uuid.uuid4().hex[:12]}"))
+
+    def publish(self, spark: SparkSession, staged: Warehouse) -> PublishResult:
+        """Audit the staged tables (row counts, and nulls in required columns) and publish all or none.
+
+        One file puts all of them in force. If any is not clean, what was staged is removed and the version
+        before stays the latest.
+        """
+        audits = [_audit(staged.read(spark, name), PUBLISH_REQUIRED[name]).select(F.lit(name).alias("table_name"), "*") for name in STAR_TABLES]
+        rows = reduce(DataFrame.unionByName, audits).collect()
+        ok = all(row.null_violations == 0 for row in rows)
+        folders = {name: staged.path(spark, name) for name in STAR_TABLES}
+        version = None
+        if ok:
+            relative = {name: folder[len(self.root) + 1 :] for name, folder in folders.items()}
+            version = self._log.commit(spark, relative)
+            write_text(spark, join(self.root, "_published.json"), json.dumps(folders, sort_keys=True))  # for other tools
+        else:
+            for folder in folders.values():
+                remove_made(spark, folder)
+        report = spark.createDataFrame([(r.table_name, r.row_count, r.null_violations, ok) for r in rows], REPORT_SCHEMA)
+        return PublishResult(report, ok, version)
+
+
+def publish_star(warehouse: Warehouse, star: dict[str, DataFrame], namespace: str = "star") -> PublishResult:
+    """Write the six star tables and publish them together, or none of them."""
+    published = PublishedStar(warehouse, namespace)
+    staged = published.stage()
+    for name, df in star.items():
+        staged.write(df, name)
+    return published.publish(next(iter(star.values())).sparkSession, staged)
 
 
 # --- quarantine -------------------------------------------------------------------

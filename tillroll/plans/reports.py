@@ -441,3 +441,17 @@ def inventory_cover(fact_sales: DataFrame, fact_inventory: DataFrame, period: Pe
         .withColumn("upsd", ratio("units", "storeday"))
         .withColumn("cover_days", F.when(F.col("upsd") > 0, ratio("stock_quantity", "upsd")))
     )
+
+
+def restated_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Store-days whose figures differ between two versions of the daily store summary, or that one lacks."""
+    days = ["sales_date", "store_id"]
+    of = lambda df, name: df.select(
+        *days, cents("total_sales_amount").alias(f"cents_{name}"), F.col("total_transaction_count").alias(f"transactions_{name}")
+    )
+    same = F.col("cents_before").eqNullSafe(F.col("cents_after")) & F.col("transactions_before").eqNullSafe(F.col("transactions_after"))
+    return of(before, "before").join(of(after, "after"), days, "full").where(~same).select(
+        *days, from_cents("cents_before").alias("sales_before"), from_cents("cents_after").alias("sales_after"),
+        from_cents(F.coalesce("cents_after", F.lit(0)) - F.coalesce("cents_before", F.lit(0))).alias("sales_change"),
+        "transactions_before", "transactions_after",
+    )

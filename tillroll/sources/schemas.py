@@ -29,6 +29,7 @@ class TableSpec:
     cluster_by: tuple[str, ...] = ()
     key: tuple[str, ...] = ()
     defaults: dict = field(default_factory=dict)
+    ordered: bool = False  # rows stay in layout order across the files of a partition
 
     @property
     def columns(self) -> list[str]:
@@ -143,6 +144,21 @@ SALES_BY_TIME_RANGE_DATE_STORE_ITEM = TableSpec(
     key=("sales_date", "store_id", "item_code", "time_range"),
 )
 
+SALES_TICKETS_BY_DATE_CATEGORY = TableSpec(
+    "sales_tickets_by_date_category",
+    "Receipt summary: sums and a mergeable sketch of the distinct receipts per trading day and category.",
+    T.StructType([
+        _f("sales_date", D, "Trading day"),
+        _f("category", S, "Item category; null for unknown items"),
+        _f("sales_quantity", L, "Units"),
+        _f("sales_amount", F64, "Net sales"),
+        _f("tickets", T.BinaryType(), "HyperLogLog sketch of the receipts that touch the category"),
+    ]),
+    required=("sales_date", "tickets"),
+    cluster_by=("sales_date",),
+    key=("sales_date", "category"),
+)
+
 MISSING_ITEM_MONTHLY = TableSpec(
     "missing_item_monthly",
     "Assortment gap: per period, active store and top-ranked item, whether the store sold, stocked or ordered it.",
@@ -163,9 +179,10 @@ MISSING_ITEM_MONTHLY = TableSpec(
     partition_by=("from_date",),
     cluster_by=("to_date", "store_id"),
     key=("from_date", "to_date", "store_id", "item_code"),
+    ordered=True,
 )
 
 INPUT_TABLES = {t.name: t for t in (STORE_DETAIL, ITEM_DETAIL, FACT_SALES, FACT_INVENTORY)}
 SUMMARY_TABLES = {t.name: t for t in (SALES_BY_DATE_STORE, SALES_BY_TIME_RANGE_DATE_STORE_ITEM)}
 STAR_TABLES = {**INPUT_TABLES, **SUMMARY_TABLES}
-ALL_TABLES = {**STAR_TABLES, MISSING_ITEM_MONTHLY.name: MISSING_ITEM_MONTHLY}
+ALL_TABLES = {**STAR_TABLES, **{t.name: t for t in (SALES_TICKETS_BY_DATE_CATEGORY, MISSING_ITEM_MONTHLY)}}

@@ -3,10 +3,14 @@
 Each table is a folder under the warehouse root. Fact and summary tables are
 partitioned by day. A day is one file, or several of the session's target size,
 each sorted on the table's cluster keys, so its min/max statistics let scans skip
-row groups by store or item. Writes either replace the whole table or, for
-incremental jobs, only the partitions present in the written rows (dynamic
-partition overwrite) together with those the caller names as replaced, so a rerun
-of a day or a month never appends twice and leaves nothing stale.
+row groups by store or item.
+
+Replacing a whole table writes its rows to a new folder and then puts that folder in
+force as the table's next version, so a write that fails leaves the old rows readable,
+and a reader that has opened the old version keeps it. Incremental jobs replace only
+the partitions present in the written rows (dynamic partition overwrite) together with
+those the caller names as replaced, so a rerun of a day or a month never appends twice
+and leaves nothing stale.
 
 The root is any Hadoop-compatible URI shared by the cluster (HDFS, object
 store, or a local folder in tests).
@@ -16,51 +20,18 @@ from __future__ import annotations
 
 import json
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.sources.files import join, made, path_exists, read_text, remove_made, was_made, write_text
 from tillroll.sources.schemas import ALL_TABLES, TableSpec
-
-def _join(root: str, *parts: str) -> str:
-    return "/".join([root.rstrip("/"), *parts])
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs_and_path(spark, path)
-    return bool(fs.exists(jpath))
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a manifest) in one call."""
-    fs, jpath = _fs_and_path(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file (a manifest or a description) in one call."""
-    fs, jpath = _fs_and_path(spark, path)
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+from tillroll.sources.versions import VersionLog
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -95,7 +66,7 @@ def _unmerged_tasks(spark: SparkSession) -> Iterator[None]:
 
 def default_warehouse_root(spark: SparkSession) -> str:
     """The warehouse root the jobs use unless told otherwise."""
-    return _join(shared_folder(spark), "tillroll_warehouse")
+    return join(shared_folder(spark), "tillroll_warehouse")
 
 
 @dataclass(frozen=True)
@@ -104,11 +75,23 @@ class Warehouse:
 
     root: str
 
-    def path(self, table: str) -> str:
-        return _join(self.root, table)
+    def _log(self, table: str) -> VersionLog:
+        return VersionLog(join(self.root, table))
+
+    def version(self, spark: SparkSession, table: str) -> int | None:
+        """The number of the table's version in force, or null if there is no such table."""
+        found = self._log(table).latest(spark)
+        return found and found[0]
 
     def exists(self, spark: SparkSession, table: str) -> bool:
-        return path_exists(spark, self.path(table))
+        return self.version(spark, table) is not None
+
+    def path(self, spark: SparkSession, table: str) -> str:
+        """The folder that holds the table's rows."""
+        found = self._log(table).latest(spark)
+        if found is None:
+            raise LookupError(f"{self.root} has no table {table}")
+        return join(self.root, table, found[1]["data"])
 
     def write(
         self,
@@ -118,9 +101,8 @@ class Warehouse:
         partition_by: tuple[str, ...] | None = None,
         cluster_by: tuple[str, ...] | None = None,
         replace_partitions: bool = False,
-        path: str | None = None,
     ) -> str:
-        """Write ``df`` as a table; returns its path.
+        """Write ``df`` as a table; returns the folder of its rows.
 
         ``replace_partitions=True`` replaces only the partitions that ``df``
         has rows for; otherwise the whole table is replaced.
@@ -132,19 +114,20 @@ class Warehouse:
         if cluster_by is None:
             cluster_by = spec.cluster_by if spec else ()
         layout = [*partition_by, *cluster_by]
-        if partition_by:
+        if partition_by and not (spec and spec.ordered):
             # Each day goes to one task. Adaptive execution splits those above its target size,
             # so a large day becomes several files of that size, each sorted on the cluster keys.
             df = df.hint("rebalance", *partition_by).sortWithinPartitions(*layout)
         elif layout:
             df = df.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        target = path or self.path(name)
-        writer = df.write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic" if replace_partitions else "static"
-        )
+        spark = df.sparkSession
+        kept = replace_partitions and self.exists(spark, name)
+        data = f"data-{uuid.uuid4().hex[:12]}"
+        target = self.path(spark, name) if kept else made(join(self.root, name, data))
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") if kept else df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        with _unmerged_tasks(df.sparkSession) if partition_by else nullcontext():
+        with _unmerged_tasks(spark) if partition_by else nullcontext():
             writer.parquet(target)
         if spec is not None:
             describe = {
@@ -154,7 +137,9 @@ class Warehouse:
                 "clustered_by": list(cluster_by),
                 "columns": {f.name: f.metadata.get("comment", "") for f in spec.schema.fields},
             }
-            write_text(df.sparkSession, _join(target, "_table.json"), json.dumps(describe, indent=1))
+            write_text(spark, join(target, "_table.json"), json.dumps(describe, indent=1))
+        if not kept:
+            self._log(name).commit(spark, {"data": data})
         return target
 
     def replace(self, df: DataFrame, table: TableSpec, values: list) -> None:
@@ -164,52 +149,37 @@ class Warehouse:
         without a value there (null), stay as they are and are not taken from ``df``.
         """
         spark, column = df.sparkSession, table.partition_by[0]
-        df = df.where(F.col(column).isin(values))
-        self.write(df, table, replace_partitions=True)
-        filled = {row[0] for row in df.select(column).distinct().collect()}  # one per day at most
+        written = Observation()
+        rows = df.where(F.col(column).isin(values)).observe(written, F.collect_set(column).alias("values"))  # one per day at most
+        self.write(rows, table, replace_partitions=True)
         empty = spark.createDataFrame([], T.StructType([f for f in table.schema.fields if f.name != column]))
-        for value in set(values) - filled:
-            partition = _join(self.path(table.name), f"{column}={value}")
+        for value in set(values) - set(written.get["values"]):
+            partition = join(self.path(spark, table.name), f"{column}={value}")
             if path_exists(spark, partition):
                 empty.write.mode("overwrite").parquet(partition)
 
+    def drop_superseded(self, spark: SparkSession, table: str) -> None:
+        """Delete the versions of a table that are no longer in force, of those this process wrote."""
+        versions = self._log(table).all(spark)
+        for number in list(versions)[:-1]:
+            data = join(self.root, table, versions[number]["data"])
+            if was_made(data):
+                self._log(table).retire(spark, number)
+                remove_made(spark, data)
+
     def describe(self, spark: SparkSession, table: str) -> dict:
         """The table's description and column comments written beside it."""
-        return json.loads(read_text(spark, _join(self.path(table), "_table.json")))
+        return json.loads(read_text(spark, join(self.path(spark, table), "_table.json")))
 
-    def remove(self, spark: SparkSession, path: str) -> None:
-        """Delete a folder this run wrote under the warehouse root."""
-        if not path.startswith(self.root.rstrip("/") + "/"):
-            raise ValueError(f"{path} is not under the warehouse root")
-        fs, jpath = _fs_and_path(spark, path)
-        fs.delete(jpath, True)
+    def read(self, spark: SparkSession, table: str, schema: T.StructType | None = None) -> DataFrame:
+        """Read the version of a table that is in force, in its declared column order."""
+        return read_rows(spark, self.path(spark, table), table, schema)
 
-    def read(
-        self,
-        spark: SparkSession,
-        table: str,
-        schema: T.StructType | None = None,
-        path: str | None = None,
-    ) -> DataFrame:
-        """Read a table back in its declared column order."""
-        spec = ALL_TABLES.get(table)
-        schema = schema or (spec.schema if spec else None)
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        df = reader.parquet(path or self.path(table))
-        return df.select(*schema.fieldNames()) if schema is not None else df
-
-
-def publish_manifest(spark: SparkSession, namespace_root: str, tables: dict[str, str]) -> str:
-    """Commit a set of table versions at once by writing one manifest file."""
-    path = _join(namespace_root, "_published.json")
-    write_text(spark, path, json.dumps(tables, sort_keys=True))
-    return path
-
-
-def published_tables(spark: SparkSession, namespace_root: str) -> dict[str, str]:
-    path = _join(namespace_root, "_published.json")
-    if not path_exists(spark, path):
-        return {}
-    return json.loads(read_text(spark, path))
+
+def read_rows(spark: SparkSession, folder: str, table: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read a folder of a table's rows in the declared column order."""
+    spec = ALL_TABLES.get(table)
+    schema = schema or (spec.schema if spec else None)
+    if schema is None:
+        return spark.read.parquet(folder)
+    return spark.read.schema(schema).parquet(folder).select(*schema.fieldNames())

@@ -52,16 +52,15 @@ def pipeline_root(spark: SparkSession, name: str, source: str) -> str:
 def read_sales_stream(
     spark: SparkSession, source_dir: str, file_glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Receipt-line files of a folder as a stream, oldest file first."""
-    sample = spark.read.option("pathGlobFilter", file_glob).parquet(source_dir)
-    reader = (
-        spark.readStream.schema(sample.schema)
-        .option("pathGlobFilter", file_glob)
-        .option("latestFirst", "false")
-    )
+    """The receipt-line files that ``file_glob`` names in a folder, as a stream, oldest file first.
+
+    A name may also be that of a table written by Spark, a folder of files.
+    """
+    path = f"{source_dir.rstrip('/')}/{file_glob}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return conform(reader.parquet(source_dir), FACT_SALES)
+    return conform(reader.parquet(path), FACT_SALES)
 
 
 def land_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
@@ -76,7 +75,7 @@ def land_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
 
 
 def landed_lines(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
-    return spark.read.parquet(warehouse.path(LANDED)).select(*FACT_SALES.columns)
+    return warehouse.read(spark, LANDED).select(*FACT_SALES.columns)
 
 
 def touched_days(batch: DataFrame) -> tuple[DataFrame, object, object]:
