@@ -209,3 +209,15 @@ def test_receipts_of_categories_are_close_to_exact(spark, sf001, scratch_dir):
     for name in jobs.SELECTIONS:
         year = found[(found.selection == name) & (found.to_date.map(str) == "2025-12-31") & (found.from_date.map(str) == "2025-01-01")].iloc[0]
         assert year.tickets == pytest.approx(sum(t for (own, _), (t, _) in exact.items() if own == name), rel=0.05)
+
+
+@pytest.mark.parametrize("request_", [
+    {"by": ()}, {"by": ("zone", "profile")}, {"by": ("store_id", "month")}, {"by": ("group_item", "zone")},
+    {"by": ("time_range",)}, {"by": ("profile",), "item_filter": "Snack", "time_ranges": ["morning"]}, {"by": ("zone",), "method": "lifespan"},
+], ids=range(7))
+def test_kpis_from_summaries_equal_those_from_lines(spark, sf001, request_):
+    if "item_filter" in request_:
+        request_ = request_ | {"item_filter": F.col("category") == request_["item_filter"]}
+    stored = Summaries.of_lines(jobs.read_table(spark, sf001, "fact_sales"))
+    from_summaries = jobs.kpis_request(spark, sf001, stored=stored, **request_)
+    assert_same_rows(from_summaries.toPandas(), jobs.kpis_request(spark, sf001, **request_).toPandas())

@@ -24,7 +24,7 @@ from tillroll.plans import assortment, close, dashboard, growth, kpis as kpi_pla
 from tillroll.sources.raw import Star, read_raw, sales_in_period as _sales_in_period
 from tillroll.sources.schemas import FACT_SALES, MISSING_ITEM_MONTHLY, SALES_TICKETS_BY_DATE_CATEGORY
 from tillroll.sources.warehouse import Warehouse, default_warehouse_root
-from tillroll.streaming import upkeep
+from tillroll.streaming import live, upkeep
 
 MONTH = Period.month(2025, 1)
 YEAR = 2025
@@ -363,11 +363,13 @@ def kpis_by_payment(spark: SparkSession, source_dir: str, *, period: Period = MO
 def kpis_request(
     spark: SparkSession, source_dir: str, *, period: Period = MONTH, by=("zone", "group_item"),
     metrics=None, store_filter: Column | None = None, item_filter: Column | None = None,
-    time_ranges=None, method: str = "observed",
+    time_ranges=None, method: str = "observed", stored: summaries.Summaries | None = None,
 ) -> DataFrame:
-    """A dashboard request: any KPI set, filters and grouping (see ``kpis``)."""
+    """A dashboard request: any KPI set, filters and grouping (see ``kpis``), from receipt lines or, much
+    faster, from ``stored_summaries``."""
     return kpi_plans.kpis(
-        read_table(spark, source_dir, "fact_sales"), period,
+        read_table(spark, source_dir, "fact_sales") if stored is None else stored.items, period,
+        daily=None if stored is None else stored.daily,
         store_detail=read_table(spark, source_dir, "store_detail"),
         item_detail=read_table(spark, source_dir, "item_detail"),
         by=list(by), metrics=metrics, store_filter=store_filter, item_filter=item_filter,
@@ -661,3 +663,15 @@ def assortment_gap_stream(
         spark, source_dir, root, read_table(spark, dims, "item_detail"), read_table(spark, dims, "fact_inventory"),
         n=n, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
     )
+
+
+def live_scorecard(
+    spark: SparkSession, source_dir: str, *, root: str | None = None, n: int = TOP_N,
+    max_files_per_trigger: int | None = None, file_glob: str = SALES_FILE, dimensions_dir: str | None = None,
+) -> DataFrame:
+    """A monthly scorecard of every store, kept current from one stream that also feeds both summaries and the gap."""
+    dims = dimensions_dir or source_dir
+    return live.scorecard_stream(
+        spark, source_dir, root or upkeep.pipeline_root(spark, "scorecard", source_dir), read_table(spark, dims, "item_detail"),
+        read_table(spark, dims, "fact_inventory"), n=n, file_glob=file_glob, max_files_per_trigger=max_files_per_trigger,
+    )

@@ -87,9 +87,14 @@ def kpis(
     time_ranges=None,
     method: str = "observed",
     null_items: bool = False,
+    daily: DataFrame | None = None,
 ) -> DataFrame:
     """Totals and KPIs per ``by`` group.
 
+    With ``daily``, the daily store summary, ``fact_sales`` is the item summary and no receipt line is read:
+    store-days and receipts come from the first, sales from the second. Payment methods and lines without an
+    item are in neither, so these need receipt lines.
+
     ``store_filter`` and ``item_filter`` are predicates on the store list
     and the catalogue (evaluated on their one-row-per-key reductions);
     ``time_ranges`` lists the time blocks kept. ``method`` picks observed
@@ -123,6 +128,9 @@ def kpis(
     if (item_cols or item_filter is not None) and item_detail is None:
         raise ValueError("item_detail is needed for item attributes or item filters")
 
+    if daily is not None and (null_items or "payment" in by):
+        raise ValueError("payment methods and lines without an item need receipt lines, not summaries")
+
     lines = trading_lines(fact_sales, period)
     stores = None
     if store_detail is not None:
@@ -153,15 +161,18 @@ def kpis(
             return df.join(stores.select("store_id", *store_cols), "store_id", "left")
         return df
 
-    # store-day aggregate: one shuffle of the raw lines
-    sd_aggs = [F.count_distinct("ticket_id").alias("tickets")]
-    if not item_by:
-        sd_aggs += [
-            F.sum(F.when(num_cond, cents("sales_amount"))).alias("sales_cents"),
-            F.sum(F.when(num_cond, F.col("sales_quantity"))).alias("sales_quantity"),
-            F.sum(F.when(num_cond, cents("profit"))).alias("profit_cents"),
-        ]
-    store_day = lines.groupBy("store_id", "sales_date").agg(*sd_aggs)
+    # store-day aggregate: one shuffle of the raw lines, or the daily summary as it is
+    day_sums = [] if item_by else [
+        F.sum(F.when(num_cond, cents("sales_amount"))).alias("sales_cents"),
+        F.sum(F.when(num_cond, F.col("sales_quantity"))).alias("sales_quantity"),
+        F.sum(F.when(num_cond, cents("profit"))).alias("profit_cents"),
+    ]
+    if daily is None:
+        store_day = lines.groupBy("store_id", "sales_date").agg(F.count_distinct("ticket_id").alias("tickets"), *day_sums)
+    else:
+        store_day = trading_lines(daily, period).select("store_id", "sales_date", F.col("total_transaction_count").alias("tickets"))
+        if day_sums:
+            store_day = store_day.join(lines.groupBy("store_id", "sales_date").agg(*day_sums), ["store_id", "sales_date"], "left")
     store_day = with_store_cols(store_day).withColumns(_date_keys("sales_date", den_keys))
 
     sums = [_sum0("sales_cents"), _sum0("sales_quantity"), _sum0("profit_cents")]
