@@ -79,7 +79,7 @@ def exact_copies(
     Texts are equal when identical after lower-casing A-Z; null equals empty. The row with the
     largest id of a group stays, a null id counting as the smallest; of rows that share that id
     the last located one stays. A text that only shares its digest with the keeper differs from
-    it in the comparison and stays as a group of one. No files or rows give no rows.
+    it in the comparison and stays as a group of one. A table without rows gives none.
     """
     ledger = update_ledger(spark, path, state, ident, text, digest)
     rows = _located(spark.read.parquet(path), ident, text, digest)
