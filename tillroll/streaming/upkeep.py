@@ -56,7 +56,9 @@ def read_sales_stream(
 
     A name may also be that of a table written by Spark, a folder of files.
     """
-    path = f"{source_dir.rstrip('/')}/{file_glob}"
+    # A stream takes a plain path for a folder. As a pattern, a name stands for a file or a folder.
+    pattern = file_glob if set("*?[{") & set(file_glob) else f"[{file_glob[0]}]{file_glob[1:]}"
+    path = f"{source_dir.rstrip('/')}/{pattern}"
     reader = spark.readStream.schema(spark.read.parquet(path).schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
