@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import json
+import re
+import unicodedata
 
 import numpy as np
+import regex
 
 # How byte-level tokenizer files split a text before they merge bytes.
 SPLIT = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -48,3 +51,64 @@ class ByteTokenizer:
 
             ids = np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids)
         return ids.astype("<u4").tobytes()
+
+
+# How word-level tokenizer files cut a text, after NFC and lower-casing; white space between is dropped.
+PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+NORMALIZERS = ["NFC", "Replace", "Lowercase"]
+WORD_END = "</w>"
+MARK = "\0"                            # stands for the end of a word
+SEPARATORS = "\x1c\x1d\x1e\x1f"      # white space to Python, not to the tokenizer
+CACHED_WORDS = 500_000
+
+
+class WordTokenizer(dict):
+    """Gives the ids of a lower-casing word-level file of the tokenizers library, several times as fast.
+
+    White space never matters to such a file, so each word, whatever stands between white space, is
+    encoded once and remembered: this dictionary maps words to their ids as little-endian unsigned 32-bit
+    integers. The merges are run by tiktoken, with a mark after each word that merges before all else.
+    Once full, the dictionary keeps what it has; frequent words are met early.
+    """
+
+    def __init__(self, path: str):
+        import tiktoken
+        from tokenizers import Tokenizer
+
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        steps = [step["type"] for step in (content["normalizer"] or {}).get("normalizers", [])]
+        cuts = (content["pre_tokenizer"] or {}).get("pretokenizers", [{}])
+        if steps != NORMALIZERS or cuts[0].get("pattern") != {"Regex": PIECES} or content["model"].get("end_of_word_suffix") != WORD_END:
+            raise ValueError(f"{path} is not a lower-casing tokenizer of words")
+        letters = _byte_letters()
+        ranks = {}
+        for token, rank in content["model"]["vocab"].items():
+            word = token.removesuffix(WORD_END)
+            ranks[bytes(letters[c] for c in word) + (b"\0" if word != token else b"")] = rank
+        self.library = Tokenizer.from_file(path)
+        self.encoding = tiktoken.Encoding(path, pat_str=r"[^\x00]+\x00", mergeable_ranks=ranks, special_tokens={})
+        # Special tokens, the mark itself and characters newer than the installed Unicode tables are left to the library.
+        special = "|".join(re.escape(token["content"]) for token in content["added_tokens"]) or r"(?!)"
+        self.unusual = regex.compile(rf"{special}|\x00|\p{{Cn}}")
+        self.pieces = regex.compile(PIECES)
+
+    def __missing__(self, word: str) -> bytes:
+        if self.unusual.search(word):
+            ids = self._slow(word)
+        else:
+            # One letter at a time, a capital sigma has the same small form wherever it stands.
+            pieces = self.pieces.findall(unicodedata.normalize("NFC", word).replace("\u03a3", "\u03c3").lower())
+            ids = np.array(self.encoding.encode_ordinary(MARK.join([*pieces, ""])), "<u4").tobytes()
+        if len(self) < CACHED_WORDS:
+            self[word] = ids
+        return ids
+
+    def _slow(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def __call__(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        if any(c in text for c in SEPARATORS):
+            return self._slow(text)
+        return b"".join(map(self.__getitem__, text.split()))

@@ -9,69 +9,40 @@ is run again replaces its own files only.
 
 from __future__ import annotations
 
-import os
 import zlib
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import range_coder
-from tillroll.llm.arrays import chunks
+from tillroll.llm.byte_tokens import WordTokenizer
 
 SEGMENT_IDS = 4 << 20
-CACHED_WORDS = 500_000
 SEGMENTS = (
     "part int, segment int, n_ids long, doc_ids array<long>, lengths array<int>, ids array<int>, frequencies array<int>, "
     "checksums array<long>, blocks array<binary>"
 )
 
 
-class WordTokenizer:
-    """Encodes texts with a tokenizer file. Where the tokenizer drops white space, equal words give
-    equal ids wherever they stand, so each word is encoded once and remembered."""
-
-    def __init__(self, path: str):
+def tokenizer_of(path: str) -> Callable[[str], bytes]:
+    """Encodes texts with a tokenizer file, by the fast way where the file allows it."""
+    try:
+        return WordTokenizer(path)
+    except ValueError:
         from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.cache: dict[str, np.ndarray] = {}
-        one, two = self._encode(["Word, 1", " Word, 1 \n Word, 1 "])
-        self.by_word = list(one) * 2 == list(two)
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, np.int32) for e in found]
-
-    def __call__(self, texts: list[str]) -> list[np.ndarray]:
-        if not self.by_word:
-            return self._encode(texts)
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        flat = np.empty(sum(map(len, words)), object)
-        flat[:] = [word for own in words for word in own]
-        which, distinct = pd.factorize(flat)
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        new = [word for word in distinct if word not in self.cache]
-        self.cache.update(zip(new, self._encode(new)))
-        known = [self.cache[word] for word in distinct]
-        sizes = np.array([len(ids) for ids in known], np.int64)
-        table = np.concatenate([*known, np.empty(0, np.int32)])
-        lengths = sizes[which]
-        ends = np.cumsum(lengths)
-        source = (np.cumsum(sizes) - sizes)[which] - (ends - lengths)
-        ids = table[np.arange(ends[-1] if len(ends) else 0) + np.repeat(source, lengths)]
-        text_ends = np.concatenate([[0], ends])[np.cumsum([len(own) for own in words])]
-        return np.split(ids, text_ends[:-1])
+        library = Tokenizer.from_file(path)
+        return lambda text: np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def _segments(batches, tokenizer: str, end_id: int):
-    encode, part, segment = WordTokenizer(tokenizer), TaskContext.get().partitionId(), 0
+    encode, part, segment, held = tokenizer_of(tokenizer), TaskContext.get().partitionId(), 0, 0
+    end = np.array([end_id], "<u4").tobytes()
     doc_ids: list[int | None] = []
     parts: list[np.ndarray] = []
 
@@ -85,14 +56,13 @@ def _segments(batches, tokenizer: str, end_id: int):
         return pa.RecordBatch.from_pylist([row], SEGMENT_TYPES)
 
     for batch in batches:
-        for chunk in chunks(batch):
-            texts = encode([text or "" for text in chunk.column("text").to_pylist()])
-            for ident, ids in zip(chunk.column("doc_id").to_pylist(), texts):
-                doc_ids.append(ident)
-                parts.append(np.append(ids, np.int32(end_id)))
-            if sum(map(len, parts)) >= SEGMENT_IDS:
+        for ident, text in zip(batch.column("doc_id"), batch.column("text")):
+            doc_ids.append(ident.as_py())
+            parts.append(np.frombuffer(encode(text.as_py() or "") + end, "<u4").astype(np.int32))
+            held += len(parts[-1])
+            if held >= SEGMENT_IDS:
                 yield coded()
-                doc_ids, parts, segment = [], [], segment + 1
+                doc_ids, parts, segment, held = [], [], segment + 1, 0
     if parts:
         yield coded()
 
