@@ -20,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import chunks, hashed_words
+from tillroll.llm.arrays import Lookup, chunks, hashed_words
 from tillroll.llm.shared import lower_ascii, settled
 
 ORDER = 5
 EDGE = b"\xff"  # never a byte of UTF-8: stands before a text's first byte and after its last
 DISCOUNT = 0.5
-BLOCK_BYTES = 48 << 20
+BLOCK_BYTES = 32 << 20
 END_WORD = 0    # the key of the end token
 BYTES, WORDS = 0, 1
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
@@ -54,10 +54,12 @@ def _slices(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.nda
 
 
 def _counted(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct values of sorted-unique parts with their summed counts, from [values, counts, ...]."""
+    """Distinct values of sorted parts with their summed counts, from [values, counts, ...]."""
     values, counts = np.concatenate(parts[::2]), np.concatenate(parts[1::2])
-    distinct, where = np.unique(values, return_inverse=True)
-    return distinct, np.bincount(where, counts, len(distinct)).astype(np.int64)
+    order = np.argsort(values, kind="stable")  # merges parts that are sorted already
+    values = values[order]
+    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
+    return values[first], np.add.reduceat(counts[order], first)
 
 
 def _requests(table: pa.Table, order: int) -> pa.Table:
@@ -65,18 +67,17 @@ def _requests(table: pa.Table, order: int) -> pa.Table:
     found: dict[int, list[np.ndarray]] = {BYTES: [], WORDS: []}
     for chunk in chunks(table):
         held = np.array(chunk.column("held_out").to_pylist(), bool)
-        texts = [t.encode() for t in chunk.column("text").to_pylist()]
+        texts = chunk.column("text").cast(pa.binary()).to_pylist()
         for training in (True, False):
             own = [t for t, h in zip(texts, held) if h != training]
             if own:
                 words = np.append(hashed_words(own)[0].view(np.int64), np.full(len(own), END_WORD))
-                for kind, values in ((BYTES, _slices(*packed_runs([b" ".join(t.split()) for t in own], order))), (WORDS, words)):
+                for kind, values in ((BYTES, _slices(*packed_runs(own, order))), (WORDS, words)):
                     distinct, counts = np.unique(values, return_counts=True)
-                    found[kind] += [distinct, counts * training]
+                    found[kind] = list(_counted([*found[kind], distinct, counts * training]))
     block = table.column("block")[0].as_py()
     parts = []
-    for kind, arrays in found.items():
-        keys, counts = _counted(arrays)
+    for kind, (keys, counts) in found.items():
         parts.append(pa.table({
             "block": pa.array(np.full(len(keys), block)), "kind": pa.array(np.full(len(keys), kind, np.int32)),
             "key": keys, "n": counts,
@@ -90,14 +91,13 @@ def _scores(table: pa.Table, answers: pa.Table, order: int, smoothing: float) ->
     known = {}
     for k in (BYTES, WORDS):
         own = kind == k
-        sort = np.argsort(key[own])
-        known[k] = key[own][sort], value[own][sort]
-    found = lambda k, keys: known[k][1][np.searchsorted(known[k][0], keys)]
+        known[k] = Lookup(key[own]), value[own]
+    found = lambda k, keys: known[k][1][known[k][0](keys)]
     sums = lambda values, offsets: np.diff(np.concatenate([[0.0], np.cumsum(values)])[offsets])
     out = []
     for chunk in chunks(table):
-        texts = [t.encode() for t in chunk.column("text").to_pylist()]
-        runs, starts, stops = packed_runs([b" ".join(t.split()) for t in texts], order)
+        texts = chunk.column("text").cast(pa.binary()).to_pylist()
+        runs, starts, stops = packed_runs(texts, order)
         lengths = stops - starts
         logs = found(BYTES, _slices(runs, starts, stops))
         hashes, offsets = hashed_words(texts)
@@ -188,8 +188,8 @@ def score_texts(docs: DataFrame, held_out: Column, ident: str = "doc_id", text:
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens`` (words and one end),
     ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score`` (log10 probability
-    under smoothed word frequencies) and ``score`` (under the byte-context model). Both see
-    the same events: words, with A-Z lower-cased and one space between two, then the end. A null text counts as empty: its score is that of an end at once. Without training
+    under smoothed word frequencies) and ``score`` (of the whole text, layout included, and its end
+    under the byte-context model). A-Z are lower-cased for both. A null text counts as empty: its score is that of an end at once. Without training
     rows every byte is equally likely. Repeated rows are scored, and counted, once each.
     """
     source = docs.select(
