@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.period import Period
 from tillroll.operators import dimensions, enrich, inventory, quality, store_days, summaries, velocity
-from tillroll.plans import assortment, close, dashboard, growth, kpis as kpi_plans, loads, receipts, reports
+from tillroll.plans import assortment, close, dashboard, growth, kpis as kpi_plans, loads, ordering, receipts, reports
 from tillroll.sources.raw import Star, read_raw, sales_in_period as _sales_in_period
 from tillroll.sources.schemas import FACT_SALES, MISSING_ITEM_MONTHLY, SALES_TICKETS_BY_DATE_CATEGORY
 from tillroll.sources.warehouse import Warehouse, default_warehouse_root
@@ -188,6 +188,25 @@ def gap_followup(
     return assortment.gap_followup(parts, sales, star.fact_inventory.where(around.contains("sales_date")))
 
 
+def shelf_swaps(spark: SparkSession, source_dir: str, *, period: Period = MONTH, n: int = TOP_N) -> DataFrame:
+    """Each store's missing best sellers with the weak items that should make room for them."""
+    star = read_inputs(spark, source_dir)
+    parts = assortment.gap_parts(star.fact_sales, star.item_detail, star.fact_inventory, period, n=n)
+    return ordering.shelf_swaps(parts, star.fact_sales, star.item_detail, star.fact_inventory, period)
+
+
+# --- ordering -------------------------------------------------------------------
+
+def order_proposals(spark: SparkSession, source_dir: str, *, month: Period = Period.month(2025, 12)) -> DataFrame:
+    """Forecast units of every SKU in every store for a month, and what to order for it."""
+    return ordering.order_proposals(read_table(spark, source_dir, "fact_sales"), read_table(spark, source_dir, "fact_inventory"), month)
+
+
+def order_forecast_error(spark: SparkSession, source_dir: str, *, month: Period = Period.month(2025, 12)) -> DataFrame:
+    """The forecast's error for a month that has passed, beside that of repeating the month before."""
+    return ordering.forecast_error(read_table(spark, source_dir, "fact_sales"), month)
+
+
 # --- store days, inventory, dimensions ------------------------------------------
 
 def store_days_observed(spark: SparkSession, source_dir: str, *, period: Period = MONTH) -> DataFrame:
