@@ -35,7 +35,8 @@ PREDICTED = "doc_id long, held_out boolean, lang_pred string, score double, cred
 
 def letters(text: str | None) -> str:
     """A text's letters in lower case, with one space for anything else; empty without letters."""
-    return NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    found = NOT_LETTERS.sub(" ", (text or "").lower()).strip()
+    return found if any(map(str.isalpha, found)) else ""  # fractions and raised digits are no letters
 
 
 def _hashes(window: np.ndarray) -> np.ndarray:
