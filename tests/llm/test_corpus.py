@@ -264,3 +264,16 @@ def test_edited_copies_of_one_text_are_grouped_as_by_comparing_all(spark):
     found = near_dedup.near_duplicates(spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string"), words=1)
     differ = [r.doc_id for r in found.collect() if r.component_id != top(r.doc_id)]
     assert len({top(k) for k in range(500)}) > 50 and not differ
+
+
+def _barely_alike(words):
+    """Made-up texts that share 160 shingles and have 21 of their own. Only the two texts of a pair share one more,
+    which makes them just over 80 per cent alike; all others are just under."""
+    common = " ".join(f"w{k}" for k in range(160 + words - 1))
+    own = lambda k: " ".join(f"d{k}x{n}" for n in range(21 - words))
+    return [(k, f"{common} {own(k)} {' '.join(f'p{k // 2}x{n}' for n in range(words))}") for k in range(200)]
+
+
+def test_crowded_region_links_texts_that_share_a_single_difference(spark):
+    found = near_dedup.near_duplicates(spark.createDataFrame(_barely_alike(2), "doc_id long, text string"), words=2).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(200)}

@@ -10,12 +10,15 @@ Candidates are confirmed on the full sets. Of the documents that share a label,
 most in common with others is their hub. Every document is compared with its likeliest hub first;
 after that only candidates that would join two components still matter.
 
-Crowded regions, thousands of edited copies of one text say, share labels whether or not two copies are
-alike, and comparing all of them would take the square of their number. There the labels go deeper:
-what most of a region has in common is taken out, and the documents are labelled by their *differences*
-from it. Two copies that are 80 per cent alike must share many of their differences, while the edits of
-others are independent. A region's own centre, the document with the fewest differences, is compared
-with all of it.
+Documents that labels connect, directly or over others, are a region. Crowded regions, thousands of edited
+copies of one text say, share labels whether or not two copies are alike, and comparing all of them would
+take the square of their number. There the documents are compared by their *differences*: what most of a
+region has in common is taken out. A region's own centre, the document that differs least for its size, is
+compared with all of it, and labels of the differences find further hubs.
+
+The rest is exact. Two documents of a region that are alike are either both like the centre or share
+differences, so all pairs that share one of their rarer differences, and have no component in common yet,
+are candidates as well. No link inside a crowded region is left out, however many documents it has.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import MIX, chunks, hashed_words, mixed, shingles
@@ -91,10 +94,10 @@ def similar(a: str, b: str, words: int, percent: int) -> bool:
 
 
 def sharing(labels: DataFrame) -> DataFrame:
-    """(label, doc_id, sharers) for every label that several representatives have, from one row
-    (doc_id, labels) per representative."""
-    rows = labels.select("doc_id", F.explode("labels").alias("label"))
-    return rows.withColumn("sharers", F.count(F.lit(1)).over(Window.partitionBy("label"))).where("sharers > 1")
+    """(label, doc_id, sharers, first) for every label that several representatives have, from one row
+    (doc_id, labels) per representative. ``first`` is the smallest id that has the label."""
+    rows, label = labels.select("doc_id", F.explode("labels").alias("label")), Window.partitionBy("label")
+    return rows.withColumns({"sharers": F.count(F.lit(1)).over(label), "first": F.min("doc_id").over(label)}).where("sharers > 1")
 
 
 def likeliest_hubs(shared: DataFrame) -> DataFrame:
@@ -108,24 +111,22 @@ def likeliest_hubs(shared: DataFrame) -> DataFrame:
     return votes.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b"))
 
 
-def open_candidates(shared: DataFrame, roots: DataFrame, crowd: DataFrame | None = None) -> DataFrame:
-    """All pairs (a, b) of documents that share a label but no component yet. Two documents of the
-    ``crowd`` (doc_id, region) are left to their differences."""
+def open_candidates(shared: DataFrame, roots: DataFrame) -> DataFrame:
+    """All pairs (a, b) of documents that share a label but no component yet."""
     rooted = shared.select("label", "doc_id").join(roots.withColumnRenamed("member", "doc_id"), "doc_id", "left").select(
         "label", "doc_id", F.coalesce("root", "doc_id").alias("root")
     )
     divided = rooted.groupBy("label").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least != most")
     rooted = settled(rooted.join(divided.select("label"), "label", "left_semi"), "open-labels")
     side = lambda rows, name: rows.select("label", F.col("doc_id").alias(name), F.col("root").alias(f"root_{name}"))
-    apart = rooted if crowd is None else rooted.join(crowd, "doc_id", "left_anti")
-    pairs = side(apart, "a").join(side(rooted, "b"), "label").where("root_a != root_b")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    pairs = side(rooted, "a").join(side(rooted, "b"), "label").where("root_a < root_b")
+    return pairs.select("a", "b").distinct()
 
 
-def crowded(hubs: DataFrame) -> DataFrame:
-    """(doc_id, region, members) of all documents in regions of more than ``CROWD``: documents that their
-    likeliest hubs hold together, alike or not."""
-    regions = components(hubs)
+def crowded(shared: DataFrame) -> DataFrame:
+    """(doc_id, region, members) of all documents in regions of more than ``CROWD``. Documents that share a
+    label are in one region, alike or not."""
+    regions = components(shared.select(F.col("doc_id").alias("a"), F.col("first").alias("b")))
     regions = regions.unionByName(regions.select(F.col("root").alias("member"), "root").distinct())
     sizes = regions.groupBy("root").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > CROWD)
     return regions.join(sizes, "root").select(F.col("member").alias("doc_id"), F.col("root").alias("region"), "members")
@@ -142,23 +143,25 @@ def _elements(batches, words: int):
 
 
 def _differences(batches, words: int):
-    """How many shingles set each text apart from what its region has in common, and labels of these."""
+    """The shingles that set each text apart from what its region has in common, and labels of these."""
     count, depth = DEEP[words >= LONG_SHINGLE]
     multipliers = _multipliers(count * depth)
     for batch in batches:
         for row in batch.to_pylist():
             hashes, _ = hashed_words([row["text"].encode()])
-            apart = np.setxor1d(np.unique(shingles(hashes, words)), np.array(row["common"], np.int64).view(np.uint64))
+            own = np.unique(shingles(hashes, words))
+            apart = np.setxor1d(own, np.array(row["common"], np.int64).view(np.uint64))
             labels = _labels(apart, multipliers, depth) ^ np.int64(row["region"]) if len(apart) else []
             yield pa.RecordBatch.from_arrays(
-                [pa.array([row["doc_id"]]), pa.array([row["region"]]), pa.array([len(apart)]), pa.array([labels], pa.list_(pa.int64()))],
-                ["doc_id", "region", "changes", "labels"],
+                [pa.array([row["doc_id"]]), pa.array([row["region"]]), pa.array([len(own)]),
+                 pa.array([apart.view(np.int64)], pa.list_(pa.int64())), pa.array([labels], pa.list_(pa.int64()))],
+                ["doc_id", "region", "n_shingles", "changes", "labels"],
             )
 
 
 def differences(crowd: DataFrame, texts: DataFrame, words: int) -> DataFrame:
-    """(doc_id, region, changes, labels) of each document of the crowd, by its differences from what most of
-    its region has in common. A sample shows that; which documents are in it changes no comparison's outcome."""
+    """(doc_id, region, n_shingles, changes, labels) of each document of the crowd, by its differences from what
+    most of its region has in common. A sample shows that; which documents are in it changes no comparison's outcome."""
     chance = F.xxhash64("doc_id") / F.lit(2.0**64) + 0.5
     sample = crowd.where(chance * F.col("members") <= SAMPLE).select("doc_id", "region")
     elements = sample.join(texts, "doc_id").select("region", "text").mapInArrow(partial(_elements, words=words), "region long, element long")
@@ -168,7 +171,40 @@ def differences(crowd: DataFrame, texts: DataFrame, words: int) -> DataFrame:
         .where(2 * F.col("times") > F.col("sampled")).groupBy("region").agg(F.collect_list("element").alias("common"))  # twice a text at most
     )
     told = crowd.join(texts, "doc_id").join(common, "region", "left").select("doc_id", "region", "text", F.coalesce("common", F.array().cast("array<long>")).alias("common"))
-    return told.mapInArrow(partial(_differences, words=words), "doc_id long, region long, changes long, labels array<long>")
+    return told.mapInArrow(partial(_differences, words=words), "doc_id long, region long, n_shingles long, changes array<long>, labels array<long>")
+
+
+def excess(percent: int) -> Column:
+    """By how much a document's differences exceed its share of what two similar texts may differ by.
+
+    Sets A and B overlap by ``percent`` of their union exactly if (100 + percent) * |A xor B| is at most
+    (100 - percent) * (|A| + |B|). Of two documents whose excesses add up to 0 or less that is always true."""
+    return (100 + percent) * F.size("changes") - (100 - percent) * F.col("n_shingles")
+
+
+def sharing_differences(apart: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of a region's documents that are alike by their differences and have no component in common
+    yet, once each document has been compared with its region's centre, the one of least excess.
+
+    If the excesses of two similar documents add up to 0 or less, both are like the centre. If not, they share
+    differences. A similar text lacks at most ``percent``'s rest of a document's differences, and fewer if its own
+    excess is no smaller. So each pair meets in one of the rarest differences of both."""
+    lacking = lambda whole: F.expr(f"{100 - percent} * n_shingles div {whole}")
+    rows = apart.join(roots.withColumnRenamed("member", "doc_id"), "doc_id", "left").select(
+        "region", "doc_id", F.coalesce("root", "doc_id").alias("root"), excess(percent).alias("excess"), lacking(percent).alias("most"),
+        lacking(100 + percent).alias("fewer"), F.xxhash64("changes").alias("text"), F.explode("changes").alias("change"),
+    )
+    spread = rows.groupBy("region", "change").agg(F.count(F.lit(1)).alias("times"), F.min("root").alias("least"), F.max("root").alias("last"))
+    rarest = F.dense_rank().over(Window.partitionBy("doc_id", "text").orderBy("times", "change"))
+    met = rows.join(spread, ["region", "change"]).withColumn("turn", rarest).where("turn <= most + 1 and least != last")
+    met = settled(met.select("region", "change", "doc_id", "root", "excess", (F.col("turn") <= F.col("fewer") + 1).alias("early")), "shared-differences")
+    side = lambda rows, name: rows.select("region", "change", *(F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "root", "excess")))
+    pairs = side(met.where("early"), "a").join(side(met, "b"), ["region", "change"]).where("root_a != root_b and excess_a <= excess_b")
+    pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    sets = lambda name: apart.select(F.col("doc_id").alias(name), F.col("changes").alias(f"changes_{name}"), F.col("n_shingles").alias(f"n_{name}"))
+    differing = F.size("changes_a") + F.size("changes_b") - 2 * F.size(F.array_intersect("changes_a", "changes_b"))
+    alike = (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(sets("a"), "a").join(sets("b"), "b").where(alike).select("a", "b").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -207,18 +243,18 @@ def near_duplicates(
     confirmed = lambda pairs: settled(_confirmed(pairs, texts, words, percent), "links")
     hubs = settled(likeliest_hubs(shared), "hubs")
     links = confirmed(hubs)
-    crowd = settled(crowded(hubs), "crowd")
+    crowd = settled(crowded(shared), "crowd")
     if crowd.isEmpty():
         links = links.unionByName(confirmed(open_candidates(shared, components(links))))
     else:
         apart = settled(differences(crowd, texts, words), "differences")
-        centres = apart.groupBy("region").agg(F.min_by("doc_id", F.struct("changes", "doc_id")).alias("b"))
+        centres = apart.groupBy("region").agg(F.min_by("doc_id", F.struct(excess(percent), "doc_id")).alias("b"))
         central = apart.join(centres, "region").where("doc_id != b").select(F.col("doc_id").alias("a"), "b")
         deep = settled(sharing(apart), "deep-labels")
         links = links.unionByName(confirmed(central.unionByName(likeliest_hubs(deep)).distinct()))
         roots = settled(components(links), "roots")
-        rest = open_candidates(shared, roots, crowd).unionByName(open_candidates(deep, roots)).distinct()
-        links = links.unionByName(confirmed(rest))
+        loose = open_candidates(shared.join(crowd, "doc_id", "left_anti"), roots)
+        links = links.unionByName(confirmed(loose.unionByName(sharing_differences(apart, roots, percent))))
     roots = components(links)
     member_of = groups.select("digest", F.col("doc_id").alias("member")).join(roots, "member", "left").select(
         "digest", F.coalesce("root", "member").alias("root")
