@@ -53,6 +53,27 @@ def test_half_written_version_is_not_in_force(spark, scratch_dir):
     assert wh.version(spark, "plain") == 3 and wh.read(spark, "plain").count() == 7
 
 
+def test_summaries_built_on_publishing_shuffle_the_item_rows_once(spark, scratch_dir, monkeypatch):
+    tables = star(spark, [("1", f"2025-01-0{day}", store, "A", 1, 5.0, 1.0) for day in range(1, 5) for store in ("ST1", "ST2") for _ in range(2)])
+    frame, plans = type(tables.fact_sales), []
+    arrange = frame.sortWithinPartitions
+
+    def arranged(df, *columns):
+        found = arrange(df, *columns)
+        plans.append((df.columns, found._jdf.queryExecution().executedPlan().toString().count("Exchange ")))
+        return found
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", arranged)
+    wh = Warehouse(scratch_dir)
+    four = {name: getattr(tables, name) for name in ("store_detail", "item_detail", "fact_sales", "fact_inventory")}
+    assert loads.publish_star(wh, four).published
+    opened = loads.PublishedStar(wh).open(spark)
+    for name, summary in (("sales_by_date_store", daily_store_summary), ("sales_by_time_range_date_store_item", item_time_summary)):
+        expected = summary(tables.fact_sales).select(*opened[name].columns)
+        assert sorted(map(str, opened[name].collect())) == sorted(map(str, expected.collect()))
+    assert [count for columns, count in plans if "time_range" in columns and "ticket_id" not in columns] == [1]
+
+
 def test_only_folders_of_this_process_are_removed(spark, scratch_dir):
     wh = Warehouse(scratch_dir)
     old = wh.write(spark.range(5), "plain")

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.period import Period
 from tillroll.operators.dimensions import item_attributes, store_attributes
 from tillroll.operators.quality import classify_sales_lines
-from tillroll.operators.summaries import daily_store_summary, item_time_summary
 from tillroll.plans.assortment import BOUNDS, gap_parts, save_gap
-from tillroll.plans.loads import QUARANTINE, PublishedStar
+from tillroll.plans.loads import QUARANTINE, PublishedStar, build_summaries
 from tillroll.sources.files import join
 from tillroll.sources.raw import Star
 from tillroll.sources.schemas import MISSING_ITEM_MONTHLY, SALES_BY_DATE_STORE, SALES_BY_TIME_RANGE_DATE_STORE_ITEM
@@ -47,9 +46,7 @@ class MonthEnd:
 
     def summarise(self) -> None:
         """Build both summaries from the accepted lines."""
-        accepted = self.staged.read(self.spark, "fact_sales")
-        self.staged.write(daily_store_summary(accepted), SALES_BY_DATE_STORE)
-        self.staged.write(item_time_summary(accepted), SALES_BY_TIME_RANGE_DATE_STORE_ITEM)
+        build_summaries(self.staged, self.staged.read(self.spark, "fact_sales"))
 
     def publish(self) -> None:
         """Publish all six tables together, or stop the run."""

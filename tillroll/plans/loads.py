@@ -28,6 +28,7 @@ from tillroll.sources.schemas import (
     SALES_BY_DATE_STORE,
     SALES_BY_TIME_RANGE_DATE_STORE_ITEM,
     STAR_TABLES,
+    SUMMARY_TABLES,
     TableSpec,
 )
 from tillroll.sources.versions import VersionLog
@@ -56,10 +57,14 @@ def load_table(warehouse: Warehouse, raw: DataFrame, table: str) -> DataFrame:
 
 
 def build_summaries(warehouse: Warehouse, fact_sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Rebuild both day-partitioned summaries from all receipt lines."""
+    """Rebuild both day-partitioned summaries from all receipt lines.
+
+    The item summary has nearly as many rows as there are lines. They are shuffled once, by day, which serves
+    both the grouping and the table's layout.
+    """
     spark = fact_sales.sparkSession
     warehouse.write(daily_store_summary(fact_sales), SALES_BY_DATE_STORE)
-    warehouse.write(item_time_summary(fact_sales), SALES_BY_TIME_RANGE_DATE_STORE_ITEM)
+    warehouse.write(item_time_summary(fact_sales.repartition("sales_date")), SALES_BY_TIME_RANGE_DATE_STORE_ITEM, gathered=True)
     return (
         warehouse.read(spark, SALES_BY_DATE_STORE.name),
         warehouse.read(spark, SALES_BY_TIME_RANGE_DATE_STORE_ITEM.name),
@@ -162,12 +167,18 @@ class PublishedStar:
 
 
 def publish_star(warehouse: Warehouse, star: dict[str, DataFrame], namespace: str = "star") -> PublishResult:
-    """Write the six star tables and publish them together, or none of them."""
+    """Write the six star tables and publish them together, or none of them.
+
+    Without summaries in ``star``, both are built from its receipt lines as stored: sorted by day, store and
+    item, they take less room in a shuffle.
+    """
     published = PublishedStar(warehouse, namespace)
-    staged = published.stage()
+    staged, spark = published.stage(), next(iter(star.values())).sparkSession
     for name, df in star.items():
         staged.write(df, name)
-    return published.publish(next(iter(star.values())).sparkSession, staged)
+    if not SUMMARY_TABLES.keys() & star.keys():
+        build_summaries(staged, staged.read(spark, FACT_SALES.name))
+    return published.publish(spark, staged)
 
 
 # --- quarantine -------------------------------------------------------------------

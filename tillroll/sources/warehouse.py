@@ -101,11 +101,13 @@ class Warehouse:
         partition_by: tuple[str, ...] | None = None,
         cluster_by: tuple[str, ...] | None = None,
         replace_partitions: bool = False,
+        gathered: bool = False,
     ) -> str:
         """Write ``df`` as a table; returns the folder of its rows.
 
         ``replace_partitions=True`` replaces only the partitions that ``df``
-        has rows for; otherwise the whole table is replaced.
+        has rows for; otherwise the whole table is replaced. ``gathered=True`` says
+        that each day's rows are in one task already, so they are not shuffled again.
         """
         spec = ALL_TABLES.get(table) if isinstance(table, str) else table
         name = table if isinstance(table, str) else table.name
@@ -114,7 +116,9 @@ class Warehouse:
         if cluster_by is None:
             cluster_by = spec.cluster_by if spec else ()
         layout = [*partition_by, *cluster_by]
-        if partition_by and not (spec and spec.ordered):
+        if gathered:
+            df = df.sortWithinPartitions(*layout)
+        elif partition_by and not (spec and spec.ordered):
             # Each day goes to one task. Adaptive execution splits those above its target size,
             # so a large day becomes several files of that size, each sorted on the cluster keys.
             df = df.hint("rebalance", *partition_by).sortWithinPartitions(*layout)
