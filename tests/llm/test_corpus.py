@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tillroll.llm import (
     decontamination, exact_dedup, language_id, license_scan, mixing, near_dedup, personal_data, quality, range_coder, scoring, token_files,
 )
@@ -277,3 +278,8 @@ def _barely_alike(words):
 def test_crowded_region_links_texts_that_share_a_single_difference(spark):
     found = near_dedup.near_duplicates(spark.createDataFrame(_barely_alike(2), "doc_id long, text string"), words=2).collect()
     assert {r.doc_id: r.component_id for r in found} == {k: k - k % 2 for k in range(200)}
+
+
+def test_documents_of_a_crowded_region_are_told_apart_by_five_word_shingles(spark, scratch_dir):
+    texts = spark.createDataFrame(_barely_alike(5), "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, texts, scratch_dir).collect()} == set(range(0, 200, 2))
