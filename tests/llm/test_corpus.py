@@ -283,3 +283,16 @@ def test_crowded_region_links_texts_that_share_a_single_difference(spark):
 def test_documents_of_a_crowded_region_are_told_apart_by_five_word_shingles(spark, scratch_dir):
     texts = spark.createDataFrame(_barely_alike(5), "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.distinct_documents(spark, texts, scratch_dir).collect()} == set(range(0, 200, 2))
+
+
+def test_copies_that_lack_the_same_words_are_not_all_compared(spark):
+    """Made-up differences from a text of 100 words: 300 close copies and 300 far ones, all of which lack one of
+    three words. Only the copies 1 and 300 are alike: they share 15 changes."""
+    shared = list(range(1000, 1015))
+    close = [(k, 0, 100, [k % 3, 10_000 + k] + (shared if k == 1 else [])) for k in range(1, 300)]
+    far = [(k, 0, 100, [k % 3, *range(20_000 + 40 * k, 20_000 + 40 * k + 30 - (15 if k == 300 else 0))] + (shared if k == 300 else [])) for k in range(300, 600)]
+    apart = spark.createDataFrame([(0, 0, 100, []), *close, *far], "doc_id long, region long, n_shingles long, changes array<long>")
+    roots = spark.createDataFrame([(k, 0) for k in range(1, 300)], "member long, root long")
+    pairs = near_dedup.sharing_differences(apart, roots, 80).persist()
+    assert pairs.count() < 600
+    assert [tuple(r) for r in near_dedup.alike_by_differences(pairs, apart, 80).collect()] == [(1, 300)]

@@ -17,8 +17,9 @@ region has in common is taken out. A region's own centre, the document that diff
 compared with all of it, and labels of the differences find further hubs.
 
 The rest is exact. Two documents of a region that are alike are either both like the centre or share
-differences, so all pairs that share one of their rarer differences, and have no component in common yet,
-are candidates as well. No link inside a crowded region is left out, however many documents it has.
+differences, the more of them the closer one is to the centre. So all pairs that share one of their rarest
+differences, and have no component in common yet, are candidates as well. No link inside a crowded region is
+left out, however many documents it has.
 """
 
 from __future__ import annotations
@@ -183,24 +184,36 @@ def excess(percent: int) -> Column:
 
 
 def sharing_differences(apart: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of a region's documents that are alike by their differences and have no component in common
-    yet, once each document has been compared with its region's centre, the one of least excess.
-
-    If the excesses of two similar documents add up to 0 or less, both are like the centre. If not, they share
-    differences. A similar text lacks at most ``percent``'s rest of a document's differences, and fewer if its own
-    excess is no smaller. So each pair meets in one of the rarest differences of both."""
-    lacking = lambda whole: F.expr(f"{100 - percent} * n_shingles div {whole}")
-    rows = apart.join(roots.withColumnRenamed("member", "doc_id"), "doc_id", "left").select(
-        "region", "doc_id", F.coalesce("root", "doc_id").alias("root"), excess(percent).alias("excess"), lacking(percent).alias("most"),
-        lacking(100 + percent).alias("fewer"), F.xxhash64("changes").alias("text"), F.explode("changes").alias("change"),
+    """Candidates (a, b) of a region that have no component in common yet, once each document has been compared with
+    its region's centre, the one of least excess. No two similar documents are left out.
+
+    If the excesses of two similar documents add up to 0 or less, both are like the centre. If not, they share at
+    least their sum's part of 2 * (100 + percent) differences, so they meet in one of the rarest of both: whoever has to
+    share ``k`` of ``n`` differences shares one of the ``n - k + 1`` rarest. The larger excess of the two is one that
+    does not settle likeness to the centre. A document close to the centre has to share most of its differences with
+    such a text, and only its very rarest are looked up, not the changes that many copies have in common."""
+    whole = 2 * (100 + percent)
+    centre = apart.groupBy("region").agg(F.min(excess(percent)).alias("central"))
+    own, least = F.col("excess"), F.col("central")
+    with_larger = F.size("changes") - F.ceil((own + F.greatest(own, 1 - least)) / whole) + 1
+    lacking = F.expr(f"{100 - percent} * n_shingles div {percent}")  # of its differences, those that a similar text may lack
+    with_smaller = F.least(F.size("changes") - F.ceil((own + least) / whole), lacking) + 1
+    rows = (
+        apart.join(roots.withColumnRenamed("member", "doc_id"), "doc_id", "left").join(centre, "region").withColumn("excess", excess(percent))
+        .select("region", "doc_id", F.coalesce("root", "doc_id").alias("root"), "excess", with_larger.alias("with_larger"),
+                F.when(own + least > 0, with_smaller).otherwise(0).alias("with_smaller"), F.xxhash64("changes").alias("text"), F.explode("changes").alias("change"))
     )
     spread = rows.groupBy("region", "change").agg(F.count(F.lit(1)).alias("times"), F.min("root").alias("least"), F.max("root").alias("last"))
     rarest = F.dense_rank().over(Window.partitionBy("doc_id", "text").orderBy("times", "change"))
-    met = rows.join(spread, ["region", "change"]).withColumn("turn", rarest).where("turn <= most + 1 and least != last")
-    met = settled(met.select("region", "change", "doc_id", "root", "excess", (F.col("turn") <= F.col("fewer") + 1).alias("early")), "shared-differences")
-    side = lambda rows, name: rows.select("region", "change", *(F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "root", "excess")))
-    pairs = side(met.where("early"), "a").join(side(met, "b"), ["region", "change"]).where("root_a != root_b and excess_a <= excess_b")
-    pairs = pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+    met = rows.join(spread, ["region", "change"]).withColumn("turn", rarest).where("turn <= greatest(with_larger, with_smaller) and least != last")
+    met = settled(met.select("region", "change", "doc_id", "root", "excess", *((F.col("turn") <= F.col(c)).alias(c) for c in ("with_larger", "with_smaller"))), "shared-differences")
+    side = lambda role, name: met.where(role).select("region", "change", *(F.col(c).alias(f"{c}_{name}") for c in ("doc_id", "root", "excess")))
+    pairs = side("with_larger", "a").join(side("with_smaller", "b"), ["region", "change"]).where("root_a != root_b and excess_a <= excess_b")
+    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
+
+
+def alike_by_differences(pairs: DataFrame, apart: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of a region whose differences are few enough, or shared enough, for similar texts."""
     sets = lambda name: apart.select(F.col("doc_id").alias(name), F.col("changes").alias(f"changes_{name}"), F.col("n_shingles").alias(f"n_{name}"))
     differing = F.size("changes_a") + F.size("changes_b") - 2 * F.size(F.array_intersect("changes_a", "changes_b"))
     alike = (100 + percent) * differing <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
@@ -254,7 +267,8 @@ def near_duplicates(
         links = links.unionByName(confirmed(central.unionByName(likeliest_hubs(deep)).distinct()))
         roots = settled(components(links), "roots")
         loose = open_candidates(shared.join(crowd, "doc_id", "left_anti"), roots)
-        links = links.unionByName(confirmed(loose.unionByName(sharing_differences(apart, roots, percent))))
+        close = alike_by_differences(sharing_differences(apart, roots, percent), apart, percent)
+        links = links.unionByName(confirmed(loose.unionByName(close)))
     roots = components(links)
     member_of = groups.select("digest", F.col("doc_id").alias("member")).join(roots, "member", "left").select(
         "digest", F.coalesce("root", "member").alias("root")
