@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 from collections import Counter
 from itertools import combinations
@@ -112,6 +113,33 @@ def test_readers_keep_their_version_of_the_star(spark, scratch_dir):
         published.remove(spark, second.version)
 
 
+def test_a_new_version_shares_the_days_that_did_not_change(spark, scratch_dir):
+    lines = [(f"T{day}", f"2025-01-0{day}", "ST1", "A", 1, 1.0, 0.0) for day in range(1, 8)]
+    late, published = ("T9", "2025-01-02", "ST2", "A", 1, 5.0, 0.0), loads.PublishedStar(Warehouse(scratch_dir))
+
+    def publish(sales):
+        four = {name: table for name, table in vars(star(spark, sales)).items() if name in ("store_detail", "item_detail", "fact_sales", "fact_inventory")}
+        return loads.publish_star(Warehouse(scratch_dir), four, share_days=True)
+
+    def is_version(sales, version):
+        tables, rows = published.open(spark, version), star(spark, sales).fact_sales
+        for name, expected in (("fact_sales", rows), ("sales_by_date_store", daily_store_summary(rows)), ("sales_by_time_range_date_store_item", item_time_summary(rows))):
+            assert sorted(map(str, tables[name].collect())) == sorted(map(str, expected.select(*tables[name].columns).collect()))
+
+    files = lambda: {f for f in glob.glob(f"{scratch_dir}/**/fact_sales/**/*.parquet", recursive=True)}
+    deliveries = [lines, [*lines, late], [*lines[:5], late, late], [*lines[:5], late, late]]
+    versions, before = [publish(deliveries[0]).version], files()
+    versions.append(publish(deliveries[1]).version)
+    assert {f.split("sales_date=")[1].split("/")[0] for f in files() - before} == {"2025-01-02"}
+    assert not publish([*lines, ("T8", "2025-01-03", None, "A", 1, 1.0, 0.0)]).published
+    versions += [publish(sales).version for sales in deliveries[2:]]
+    for version, sales in zip(versions, deliveries):
+        is_version(sales, version)
+    for version in versions[:3]:
+        published.remove(spark, version)
+    is_version(deliveries[3], versions[3])
+
+
 def test_stream_reads_a_table_written_as_a_folder(spark, sf0001, scratch_dir):
     lines = jobs.read_table(spark, sf0001, "fact_sales")
     lines.repartition(3).write.parquet(os.path.join(scratch_dir, "fact_sales.parquet"))

@@ -128,7 +128,9 @@ class Warehouse:
         kept = replace_partitions and self.exists(spark, name)
         data = f"data-{uuid.uuid4().hex[:12]}"
         target = self.path(spark, name) if kept else made(join(self.root, name, data))
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") if kept else df.write
+        writer = df.write.option("compression", "zstd")  # a third smaller than the default
+        if kept:
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         with _unmerged_tasks(spark) if partition_by else nullcontext():
