@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
 
@@ -59,6 +60,23 @@ def _failing(commit):
     return failing
 
 
+def test_a_batch_is_read_once(spark, scratch_dir):
+    items = _table(spark, "item_detail", "item_code item_name category", ITEMS)
+    stock = _table(spark, "fact_inventory", "sales_date store_id item_code order_quantity stock_quantity", STOCK)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lines = _lines(spark, [("1", "2025-01-01", "ST1", "A", 1, 5.0, 1.0), ("2", None, "ST1", "A", 1, 5.0, 1.0), ("3", "2025-02-01", None, "A", 1, 5.0, 1.0)])
+    for batch_id, batch in enumerate((lines.where("false"), lines)):
+        live.refresh(Warehouse(scratch_dir), items, stock, 10, batch.mapInArrow(counted, batch.schema), batch_id)
+    assert reads.value == 3
+    assert [r.month for r in live.scorecard(live.current_summaries(spark, Warehouse(scratch_dir)), Warehouse(scratch_dir).read(spark, "missing_item_monthly")).collect()] == [dt.date(2025, 1, 1)]
+
+
 def test_late_line_changes_its_own_month_only(spark, scratch_dir):
     items = _table(spark, "item_detail", "item_code item_name category", ITEMS)
     stock = _table(spark, "fact_inventory", "sales_date store_id item_code order_quantity stock_quantity", STOCK)

@@ -12,10 +12,12 @@ finds or rewrites its own lines and adds none twice.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.functions.money import cents, from_cents, pct, ratio
 from tillroll.functions.period import Period
@@ -59,6 +61,12 @@ class LandedLines:
             self.warehouse.write(self.of_days(recent), LANDED, partition_by=("sales_date",), **layout)
             self.moved.commit(self.spark, {"batch": batch_id})
 
+    def days_of(self, batch_id: int) -> list[date]:
+        """The trading days that the batch added last has lines of a store for."""
+        schema = T.StructType([*FACT_SALES.schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())])
+        recent = self.warehouse.read(self.spark, RECENT, schema).where((F.col("slot") == batch_id % SLOTS) & (F.col("batch_id") == batch_id))
+        return [row.sales_date for row in recent.where("sales_date is not null and store_id is not null").select("sales_date").distinct().collect()]
+
     def of_days(self, touched: DataFrame) -> DataFrame:
         """All lines of the trading days that ``touched`` has lines of; lines without a day are one more."""
         days = touched.select(F.col("sales_date").alias("day")).distinct()
@@ -69,18 +77,20 @@ class LandedLines:
 
 
 def refresh(warehouse: Warehouse, item_detail: DataFrame, fact_inventory: DataFrame, n: int, batch: DataFrame, batch_id: int) -> None:
-    """Take in one batch: store it, then bring the days and months it touches up to date in all targets."""
+    """Take in one batch: store it, then bring the days and months it touches up to date in all targets.
+
+    The batch is read once, to store it. Everything else reads the columns it needs from the stored lines.
+    """
     spark = batch.sparkSession
     landed = LandedLines(spark, warehouse)
     landed.add(batch, int(batch_id))
-    dated = batch.where(F.col("sales_date").isNotNull() & F.col("store_id").isNotNull())
-    months = [row.month for row in dated.select(F.trunc("sales_date", "month").alias("month")).distinct().collect()]
+    days = landed.days_of(int(batch_id))
+    months = sorted({day.replace(day=1) for day in days})
     if not months:
         return
-    lines = landed.of_days(dated).persist()
+    lines = landed.of_days(spark.createDataFrame([(day,) for day in days], "sales_date date"))
     warehouse.write(daily_store_summary(lines), SALES_BY_DATE_STORE, replace_partitions=True)
     warehouse.write(item_time_summary(lines), SALES_BY_TIME_RANGE_DATE_STORE_ITEM, replace_partitions=True)
-    lines.unpersist()
     # The gap of a month is worked out from its summaries, so a late line does not read the month's lines again.
     span = Period(min(months), Period.month(max(months).year, max(months).month).to_date)
     touched = F.trunc("sales_date", "month").isin(months)
@@ -122,5 +132,5 @@ def scorecard_stream(
     warehouse = Warehouse(root)
     stream = read_sales_stream(spark, source_dir, file_glob, max_files_per_trigger)
     body = partial(refresh, warehouse, item_detail, fact_inventory, n)
-    run_stream(stream, body, join(root, "_checkpoint"), "live_scorecard").awaitTermination()
+    run_stream(stream, body, join(root, "_checkpoint"), "live_scorecard", keep_batch=False).awaitTermination()
     return scorecard(current_summaries(spark, warehouse), warehouse.read(spark, MISSING_ITEM_MONTHLY.name))

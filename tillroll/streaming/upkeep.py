@@ -156,12 +156,13 @@ def _persisted(body: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, i
 
 def run_stream(
     stream: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: str, name: str,
-    available_now: bool = True, processing_time: str | None = None,
+    available_now: bool = True, processing_time: str | None = None, keep_batch: bool = True,
 ):
     """Start the stream with its checkpoint; ``available_now`` processes what is
-    there and stops, otherwise it runs on a processing-time trigger."""
+    there and stops, otherwise it runs on a processing-time trigger. A body that reads
+    its batch only once needs no ``keep_batch``, which caches it."""
     writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(
-        _persisted(body)
+        _persisted(body) if keep_batch else body
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute"
