@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.llm import scoring
+from tillroll.llm import scoring, token_files
 from tillroll.llm.arrays import Lookup
 from tillroll.llm.byte_tokens import WordTokenizer
 
@@ -78,3 +78,28 @@ def test_word_tokenizer_gives_the_library_s_ids():
     letters = "aaeeiinosstt'.,-09AZéßΣσ中́ \n\t\x1f<|>" + "\U0001f600"
     for text in [*odd, *("".join(rng.choices(letters, k=60)) for _ in range(3000))]:
         assert np.frombuffer(fast(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+
+
+def test_words_of_many_texts_are_encoded_together_and_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer, asked = WordTokenizer(path), []
+    merges = tokenizer.encoding
+
+    class Counting:
+        """Notes what the merges are run on."""
+
+        def encode_to_numpy(self, text):
+            asked.append(text)
+            return merges.encode_to_numpy(text)
+
+    texts = ["The cat's mat, é", "", "the mat's \x1c cat", "mat mat 'll 42", "'S'RE're'd x''s"] * 20
+    expected = [tokenizer.library.encode(text, add_special_tokens=False).ids for text in texts]
+    tokenizer.encoding = Counting()
+    ids, counts = tokenizer.encode_all(texts)
+    assert counts.tolist() == [len(own) for own in expected] and ids.tolist() == [i for own in expected for i in own]
+    assert len(asked) == 1 and asked[0].split("\0").count("mat") == 1
+
+
+def test_a_tokenizer_file_is_loaded_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    assert token_files.tokenizer_of(path) is token_files.tokenizer_of(path)

@@ -18,10 +18,13 @@ import numpy as np
 
 BLOCK_IDS = 1024
 ID_LIMIT = 1 << 22          # ids are below this; so are the distinct ids of a sequence
-ID_BITS = 24                # resolution of the order-0 frequencies
-CHOICE_BITS = 16            # resolution of the mixing weights
+ID_BITS = 20, 22            # resolution of the order-0 frequencies, for few and for many distinct ids
+CHOICE_BITS = 10            # resolution of the mixing weights when used
+CHANCE_BITS = 15            # and when learned
+CHANCE_TOP = (1 << CHANCE_BITS) - 1
+LEARNING = 4                # a chance moves by 1 / 2**LEARNING of the way to what came
 TABLE_SLOTS = 1 << 10       # contexts remembered per block and order
-CONFIDENCE = 3              # highest confidence of a remembered prediction
+NEXT_CONFIDENCE = np.array([1, 2, 3, 3, 1], np.int32)  # of a prediction that was right, by the one before; last, of a new one
 MIXES = 32                  # sets of mixing weights per block
 WORD = np.uint64(32)        # bits written or read at a time
 LOW_WORD = np.uint64((1 << 32) - 1)
@@ -29,7 +32,7 @@ LOW_WORD = np.uint64((1 << 32) - 1)
 
 @dataclass
 class Coded:
-    """A coded sequence: its distinct ids with their frequencies, and its blocks."""
+    """A coded sequence: its distinct ids with their frequencies, most frequent first, and its blocks."""
 
     ids: np.ndarray
     frequencies: np.ndarray
@@ -39,180 +42,168 @@ class Coded:
 
 
 class _Predictions:
-    """What the blocks have seen so far: one row per block."""
+    """What the blocks have seen so far. A symbol is the rank of an id by frequency."""
 
     def __init__(self, blocks: int):
-        self.rows = np.arange(blocks)
+        rows = np.arange(blocks)
+        self.slots, self.mixes = rows * TABLE_SLOTS, rows * MIXES
         self.tables = [np.zeros(blocks * TABLE_SLOTS, np.int32) for _ in range(2)]  # symbol * 4 + confidence
-        self.weights = np.full(3 * blocks * MIXES, 8.0)  # of order 2 in all blocks, then of order 1, then of order 0
-        self.stride = blocks * MIXES
-        self.last = np.zeros(blocks, np.int64)
-        self.before = np.zeros(blocks, np.int64)
-
-    def keep(self, blocks: int) -> None:
-        """Go on with the first blocks only; the others have ended."""
-        self.rows, self.last, self.before = self.rows[:blocks], self.last[:blocks], self.before[:blocks]
+        sure, mix = np.array([1, 16, 32, 48], np.int32) << CHANCE_BITS - 6, np.arange(MIXES)
+        # The chance that order 2 is right and, below it, that order 1 is where order 2 is wrong.
+        self.chances = np.tile(sure[mix >> 2 & 3] << CHANCE_BITS | np.where(mix < 16, sure[mix & 3], 1).astype(np.int32), blocks)
+        self.last = self.earlier = np.zeros(blocks, np.int32)
 
     def look_up(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The order-2 and order-1 predictions (-1 for none) and where the choices order 2, order 1
-        and order 0 end in the range of a choice."""
-        base = self.rows * TABLE_SLOTS
-        one = self.last * 0x9E3779B1 >> 7 & TABLE_SLOTS - 1
-        two = (self.last * 0x85EBCA77 ^ self.before * 0xC2B2AE3D) >> 9 & TABLE_SLOTS - 1
-        self.slots = base + two, base + one
-        self.found = [table.take(slots).astype(np.int64) for table, slots in zip(self.tables, self.slots)]
-        second, first = ((f >> 2) - (f == 0) for f in self.found)
-        self.mix = self.rows * MIXES + (second == first) * 16 + (self.found[0] & 3) * 4 + (self.found[1] & 3)
-        by_two, by_one, by_none = (self.weights.take(self.mix + k * self.stride) for k in range(3))
-        unit = ((1 << CHOICE_BITS) - 3) / (by_two + by_one + by_none)
-        end_two = (by_two * unit).astype(np.int64) + 1
-        end_one = end_two + (by_one * unit).astype(np.int64) + 1
-        return second, first, end_two, end_one
-
-    def learn(self, symbols: np.ndarray, choice: np.ndarray) -> None:
-        """Take in the symbols that came and which prediction gave them."""
-        right = self.mix + choice * self.stride
-        grown = self.weights.take(right) + 32
-        self.weights[right] = grown
-        if grown.max() > 4096:
-            full = self.mix[grown > 4096]
-            for k in range(3):
-                self.weights[full + k * self.stride] *= 0.5
-        for table, slots, found in zip(self.tables, self.slots, self.found):
-            sure = found & 3
-            right = (found >> 2 == symbols) & (sure > 0)
-            stays = right | (sure > 1)
-            table[slots] = np.where(stays, found + np.where(right, sure < CONFIDENCE, -1), symbols * 4 + 1)
-        self.before, self.last = self.last, symbols
-
-
-class _Range:
-    """The interval that each block has narrowed down to."""
+        """The order-2 and order-1 predictions and where the choices order 2 and order 1 end in the
+        range of a choice; order 0 has the rest."""
+        contexts = self.last * np.int32(40503) + self.earlier >> 4, self.last
+        self.places = [(context & TABLE_SLOTS - 1).astype(np.int64) + self.slots for context in contexts]
+        self.found = two, one = [table.take(places) for table, places in zip(self.tables, self.places)]
+        second, first = two >> 2, one >> 2
+        self.mix = ((two & 3) << 2 | one & 3 | (second == first).astype(np.int32) << 4).astype(np.int64) + self.mixes
+        chances = self.chances.take(self.mix)
+        self.by_two, self.by_one = chances >> CHANCE_BITS, chances & CHANCE_TOP
+        end_two = (self.by_two * np.int32(1021) >> CHANCE_BITS) + 1
+        return second, first, end_two.astype(np.uint64), (end_two + ((1022 - end_two) * self.by_one >> CHANCE_BITS) + 1).astype(np.uint64)
+
+    def learn(self, symbols: np.ndarray, not_two: np.ndarray, by_none: np.ndarray) -> None:
+        """Take in the symbols that came, whether order 2 was wrong and whether order 0 gave them."""
+        not_two, by_one = not_two.astype(np.int32), (not_two ^ by_none).astype(np.int32)
+        two = self.by_two + ((1 - not_two) * np.int32(CHANCE_TOP) - self.by_two >> LEARNING)
+        one = self.by_one + (by_one * np.int32(CHANCE_TOP) - self.by_one >> LEARNING) * not_two
+        self.chances[self.mix] = two << CHANCE_BITS | one
+        fresh = symbols << 2
+        for table, places, found in zip(self.tables, self.places, self.found):
+            table[places] = fresh + NEXT_CONFIDENCE.take(np.minimum(found ^ fresh, 4))
+        self.earlier, self.last = self.last * np.int32(30011), symbols
+
+
+class _Intervals:
+    """The three choices' parts of the blocks' intervals."""
 
     def __init__(self, blocks: int):
-        self.low = np.zeros(blocks, np.uint64)
-        self.width = np.full(blocks, ~np.uint64(0))
-
-    def narrow(self, rows, start: np.ndarray, size: np.ndarray, bits: int) -> np.ndarray:
-        """Go on in the part [start, start + size) of 2**bits; returns the rows that settled a word."""
-        unit = self.width.take(rows) >> np.uint64(bits)
-        self.low[rows] += unit * start.astype(np.uint64)
-        self.width[rows] = width = unit * size.astype(np.uint64)
-        return rows[width <= LOW_WORD]
-
-    def shift(self, rows: np.ndarray) -> np.ndarray:
-        """Settle the highest word of these rows and return it. An interval that spans two
-        values of the word is cut to the lower one."""
-        low, width = self.low[rows], self.width[rows]
-        spans = (low ^ (low + width - np.uint64(1))) > LOW_WORD
-        width = np.where(spans, LOW_WORD - (low & LOW_WORD) + np.uint64(1), width)
-        # A width of exactly one word would leave the 64 bits when shifted.
-        self.low[rows], self.width[rows] = low << WORD, np.minimum(width, LOW_WORD) << WORD
-        return low >> WORD
-
+        self.ends = np.zeros((4, blocks), np.uint64)
+        self.rows, self.blocks = np.arange(blocks), blocks
 
-def _part(choice: np.ndarray, end_two: np.ndarray, end_one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and size of each choice's part of the range."""
-    start = np.where(choice == 0, 0, np.where(choice == 1, end_two, end_one))
-    return start, np.where(choice == 0, end_two, np.where(choice == 1, end_one, 1 << CHOICE_BITS)) - start
+    def divide(self, width: np.ndarray, end_two: np.ndarray, end_one: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        unit = width >> np.uint64(CHOICE_BITS)
+        self.ends[3] = width
+        return np.multiply(unit, end_two, out=self.ends[1]), np.multiply(unit, end_one, out=self.ends[2])
 
+    def part(self, not_two: np.ndarray, by_none: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Start and size of the chosen part."""
+        self.place = (not_two.astype(np.int64) + by_none.astype(np.int64)) * self.blocks + self.rows
+        start = self.ends.take(self.place)
+        return start, self.ends.take(self.place + self.blocks) - start
 
-def _block_lengths(length: int) -> np.ndarray:
-    blocks = -(-length // BLOCK_IDS)
-    return np.minimum(BLOCK_IDS, length - np.arange(blocks) * BLOCK_IDS)
+    def chosen(self, *given: np.ndarray) -> np.ndarray:
+        """Of what each of the orders gives, that of the chosen one."""
+        return np.concatenate(given).take(self.place)
 
 
 def _frequencies(counts: np.ndarray) -> np.ndarray:
-    """Counts scaled to add up to 2**ID_BITS, none below 1."""
-    scaled = counts * ((1 << ID_BITS) - len(counts)) // counts.sum() + 1
-    scaled[np.argmax(scaled)] += (1 << ID_BITS) - scaled.sum()
+    """Counts scaled to add up to a power of two, none below 1."""
+    total = 1 << ID_BITS[len(counts) > 1 << ID_BITS[0] - 3]
+    scaled = counts * (total - len(counts)) // counts.sum() + 1
+    scaled[0] += total - scaled.sum()
     return scaled
 
 
+def _order_none(frequencies: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.uint64]:
+    """Start and size of each symbol's part, after them the whole for symbols given by other orders, and the bits of the whole."""
+    total = frequencies.sum()
+    return np.append(np.cumsum(frequencies) - frequencies, 0).astype(np.uint64), np.append(frequencies, total).astype(np.uint64), np.uint64(int(total).bit_length() - 1)
+
+
 def encode(ids: np.ndarray) -> Coded:
     """Code a sequence of ids from 0 up to below ``ID_LIMIT``; it may be empty."""
     if len(ids) and not 0 <= ids.min() <= ids.max() < ID_LIMIT:
         raise ValueError(f"ids must be at least 0 and below {ID_LIMIT}")
-    lengths = _block_lengths(len(ids))
-    counts = np.bincount(ids)
-    known = np.flatnonzero(counts)
     if not len(ids):
-        return Coded(known, known, [], [], 0)
+        return Coded(np.zeros(0, np.int64), np.zeros(0, np.int64), [], [], 0)
+    counts = np.bincount(ids)
+    known = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
     frequencies = _frequencies(counts[known])
-    starts = np.cumsum(frequencies) - frequencies
-    symbol_of = np.zeros(len(counts), np.int64)
+    starts, sizes, bits = _order_none(frequencies)
+    symbol_of = np.zeros(len(counts), np.int32)
     symbol_of[known] = np.arange(len(known))
-    symbols = np.zeros(len(lengths) * BLOCK_IDS, np.int64)
+    blocks = -(-len(ids) // BLOCK_IDS)
+    symbols = np.zeros(blocks * BLOCK_IDS, np.int32)
     symbols[: len(ids)] = symbol_of[ids]
-    steps = np.ascontiguousarray(symbols.reshape(-1, BLOCK_IDS).T)
-    seen, interval = _Predictions(len(lengths)), _Range(len(lengths))
-    words = np.zeros((len(lengths), BLOCK_IDS * 2 + 2), np.uint32)
-    written = np.zeros(len(lengths), np.int64)
-
-    def write(rows: np.ndarray) -> None:
-        words[rows, written[rows]] = interval.shift(rows)
-        written[rows] += 1
-
-    for step in range(lengths[0]):
-        if step == lengths[-1]:
-            seen.keep(len(lengths) - 1)
-        wanted = steps[step, : len(seen.rows)]
+    seen, parts = _Predictions(blocks), _Intervals(blocks)
+    low, width = np.zeros(blocks, np.uint64), np.full(blocks, ~np.uint64(0))
+    words = np.zeros((blocks, BLOCK_IDS + 2), np.uint32)
+    written = np.zeros(blocks, np.int64)
+
+    def add(more: np.ndarray) -> None:
+        """Move the intervals up; what leaves the 64 bits is carried into the words before."""
+        np.add(low, more, out=low)
+        rows = np.flatnonzero(low < more)
+        places = written[rows]
+        while len(rows):
+            places = places - 1
+            words[rows, places] += np.uint32(1)
+            still = words[rows, places] == 0
+            rows, places = rows[still], places[still]
+
+    for wanted in np.ascontiguousarray(symbols.reshape(-1, BLOCK_IDS).T)[: len(ids)]:
         second, first, end_two, end_one = seen.look_up()
-        choice = np.where(wanted == second, 0, np.where(wanted == first, 1, 2))
-        start, size = _part(choice, end_two, end_one)
-        write(interval.narrow(seen.rows, start, size, CHOICE_BITS))
-        rest = np.flatnonzero(choice == 2)
-        write(interval.narrow(rest, starts[wanted[rest]], frequencies[wanted[rest]], ID_BITS))
-        seen.learn(wanted, choice)
-    for _ in range(2):
-        write(np.arange(len(lengths)))
+        not_two = wanted != second
+        by_none = not_two & (wanted != first)
+        parts.divide(width, end_two, end_one)
+        start, size = parts.part(not_two, by_none)
+        unit = size >> bits
+        symbol = np.maximum(wanted, ~by_none * np.int32(len(known))).astype(np.int64)
+        add(start + unit * starts.take(symbol))
+        width = unit * sizes.take(symbol)
+        rows = np.flatnonzero(width <= LOW_WORD)
+        words[rows, written[rows]] = low[rows] >> WORD
+        written[rows] += 1
+        low[rows] <<= WORD
+        width[rows] <<= WORD
+        seen.learn(wanted, not_two, by_none)
+    add(np.full(blocks, LOW_WORD))  # the interval holds a number that ends in a word of zeros
+    words[np.arange(blocks), written] = low >> WORD
     return Coded(
-        known, frequencies, [row[:n].astype("<u4").tobytes() for row, n in zip(words, written)],
+        known, frequencies, [row[: n + 1].astype("<u4").tobytes() for row, n in zip(words, written)],
         [zlib.crc32(ids[k : k + BLOCK_IDS].astype("<u4").tobytes()) for k in range(0, len(ids), BLOCK_IDS)], len(ids),
     )
 
 
 def decode(coded: Coded) -> np.ndarray:
     """The ids of a coded sequence; a block that does not meet its checksum is an error."""
-    lengths = _block_lengths(coded.length)
     if not coded.length:
         return np.zeros(0, np.int64)
-    ends = np.cumsum(coded.frequencies)
-    starts = ends - coded.frequencies
+    blocks = len(coded.blocks)
+    starts, sizes, bits = _order_none(coded.frequencies)
+    symbol_at = np.repeat(np.arange(len(coded.ids), dtype=np.int32), coded.frequencies)
     longest = max(map(len, coded.blocks)) // 4 + 2
-    words = np.zeros((len(lengths), longest), np.uint64)
+    words = np.zeros((blocks, longest), np.uint32)
     for row, block in zip(words, coded.blocks):
         row[: len(block) // 4] = np.frombuffer(block, "<u4")
-    code = words[:, 0] << WORD | words[:, 1]
-    read = np.full(len(lengths), 2)
-    seen, interval = _Predictions(len(lengths)), _Range(len(lengths))
-    steps = np.zeros((BLOCK_IDS, len(lengths)), np.int64)
-
-    def place(rows: np.ndarray, bits: int) -> np.ndarray:
-        """Where in 2**bits parts of the interval the code lies."""
-        part = (code[rows] - interval.low[rows]) // (interval.width[rows] >> np.uint64(bits))
-        return np.minimum(part.astype(np.int64), (1 << bits) - 1)
-
-    def refill(rows: np.ndarray) -> None:
-        interval.shift(rows)
+    code = words[:, 0].astype(np.uint64) << WORD | words[:, 1]
+    width = np.full(blocks, ~np.uint64(0))
+    read = np.full(blocks, 2)
+    seen, parts = _Predictions(blocks), _Intervals(blocks)
+    steps = np.zeros((BLOCK_IDS, blocks), np.int32)
+    for step in steps[: coded.length]:
+        second, first, end_two, end_one = seen.look_up()
+        end_two, end_one = parts.divide(width, end_two, end_one)
+        not_two, by_none = code >= end_two, code >= end_one
+        start, size = parts.part(not_two, by_none)
+        code -= start
+        unit = size >> bits
+        # A damaged block may point anywhere; its checksum tells.
+        symbol = symbol_at.take((code // unit).view(np.int64), mode="clip")
+        step[:] = parts.chosen(second, first, symbol)
+        symbol = np.maximum(symbol, ~by_none * np.int32(len(coded.ids))).astype(np.int64)
+        code -= unit * starts.take(symbol)
+        width = unit * sizes.take(symbol)
+        rows = np.flatnonzero(width <= LOW_WORD)
         code[rows] = code[rows] << WORD | words[rows, np.minimum(read[rows], longest - 1)]
+        width[rows] <<= WORD
         read[rows] += 1
-
-    for step in range(lengths[0]):
-        if step == lengths[-1]:
-            seen.keep(len(lengths) - 1)
-        second, first, end_two, end_one = seen.look_up()
-        part = place(seen.rows, CHOICE_BITS)
-        choice = (part >= end_two).astype(np.int64) + (part >= end_one)
-        start, size = _part(choice, end_two, end_one)
-        refill(interval.narrow(seen.rows, start, size, CHOICE_BITS))
-        symbols = np.where(choice == 0, second, first)
-        rest = np.flatnonzero(choice == 2)
-        symbols[rest] = np.minimum(np.searchsorted(ends, place(rest, ID_BITS), "right"), len(ends) - 1)
-        refill(interval.narrow(rest, starts[symbols[rest]], coded.frequencies[symbols[rest]], ID_BITS))
-        symbols = np.clip(symbols, 0, len(ends) - 1)  # a damaged block may point anywhere; its checksum tells
-        steps[step, : len(symbols)] = symbols
-        seen.learn(symbols, choice)
+        seen.learn(step, not_two, by_none)
     ids = coded.ids[steps.T.ravel()[: coded.length]]
     for k, checksum in enumerate(coded.checksums):
         if zlib.crc32(ids[k * BLOCK_IDS : (k + 1) * BLOCK_IDS].astype("<u4").tobytes()) != checksum:

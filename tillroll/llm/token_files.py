@@ -1,7 +1,7 @@
 """Token ids in compressed, checksummed files.
 
 Documents are tokenized in ascending order of their ids and written as a Parquet table of
-segments. A segment holds whole documents, about four million ids, as one sequence coded by
+segments. A segment holds whole documents, mostly four to eight million ids, as one sequence coded by
 ``range_coder``: blocks that are decoded, and checked against their CRC-32, without each other.
 Spark writes and reads the files, so they may lie in any store that Spark reaches, and a task that
 is run again replaces its own files only.
@@ -9,9 +9,10 @@ is run again replaces its own files only.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable
-from functools import partial
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,50 +20,65 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm import range_coder
+from tillroll.llm import arrays, range_coder
 from tillroll.llm.byte_tokens import WordTokenizer
 
 SEGMENT_IDS = 4 << 20
+CHUNK_BYTES = 8 << 20  # of text, tokenized together
 SEGMENTS = (
     "part int, segment int, n_ids long, doc_ids array<long>, lengths array<int>, ids array<int>, frequencies array<int>, "
     "checksums array<long>, blocks array<binary>"
 )
 
 
-def tokenizer_of(path: str) -> Callable[[str], bytes]:
-    """Encodes texts with a tokenizer file, by the fast way where the file allows it."""
+@lru_cache(maxsize=1)
+def _loaded(path: str, changed: int) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
     try:
-        return WordTokenizer(path)
+        return WordTokenizer(path).encode_all
     except ValueError:
         from tokenizers import Tokenizer
 
         library = Tokenizer.from_file(path)
-        return lambda text: np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+        def encode_all(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+            ids = [np.array(library.encode(text, add_special_tokens=False).ids, np.uint32) for text in texts]
+            return np.concatenate(ids), np.array([len(own) for own in ids])
+
+        return encode_all
+
+
+def tokenizer_of(path: str) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
+    """Encodes texts with a tokenizer file, by the fast way where the file allows it: gives the ids of all
+    texts in order and how many each text has. A process loads a file once, and again when it has changed."""
+    return _loaded(path, os.stat(path).st_mtime_ns)
 
 
 def _segments(batches, tokenizer: str, end_id: int):
-    encode, part, segment, held = tokenizer_of(tokenizer), TaskContext.get().partitionId(), 0, 0
-    end = np.array([end_id], "<u4").tobytes()
+    encode, part, segment = tokenizer_of(tokenizer), TaskContext.get().partitionId(), 0
     doc_ids: list[int | None] = []
+    lengths: list[np.ndarray] = []
     parts: list[np.ndarray] = []
 
     def coded() -> pa.RecordBatch:
         packed = range_coder.encode(np.concatenate(parts))
         row = {
-            "part": part, "segment": segment, "n_ids": packed.length, "doc_ids": doc_ids, "lengths": [len(p) for p in parts],
+            "part": part, "segment": segment, "n_ids": packed.length, "doc_ids": doc_ids, "lengths": np.concatenate(lengths).astype(np.int32),
             "ids": packed.ids.astype(np.int32), "frequencies": packed.frequencies.astype(np.int32),
             "checksums": packed.checksums, "blocks": packed.blocks,
         }
         return pa.RecordBatch.from_pylist([row], SEGMENT_TYPES)
 
     for batch in batches:
-        for ident, text in zip(batch.column("doc_id"), batch.column("text")):
-            doc_ids.append(ident.as_py())
-            parts.append(np.frombuffer(encode(text.as_py() or "") + end, "<u4").astype(np.int32))
-            held += len(parts[-1])
-            if held >= SEGMENT_IDS:
+        for chunk in arrays.chunks(batch, size=CHUNK_BYTES):
+            ids, counts = encode([text or "" for text in chunk.column("text").to_pylist()])
+            held = sum(map(len, parts))
+            # A small rest joins the segment before it: coding takes as many steps for few ids as for many.
+            if held >= 2 * SEGMENT_IDS or held >= SEGMENT_IDS and len(ids) > SEGMENT_IDS // 4:
                 yield coded()
-                doc_ids, parts, segment, held = [], [], segment + 1, 0
+                doc_ids, lengths, parts, segment = [], [], [], segment + 1
+            doc_ids += chunk.column("doc_id").to_pylist()
+            lengths.append(counts + 1)
+            parts.append(np.insert(ids, np.cumsum(counts), end_id))
     if parts:
         yield coded()
 
@@ -87,18 +103,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
 
 def decoded(row: dict) -> list[np.ndarray]:
     """The ids of each document of a segment, its row as a dictionary."""
-    packed = range_coder.Coded(np.asarray(row["ids"], np.int64), np.asarray(row["frequencies"], np.int64), row["blocks"], row["checksums"], row["n_ids"])
+    packed = range_coder.Coded(np.asarray(row["ids"], "<u4"), np.asarray(row["frequencies"], np.int64), row["blocks"], row["checksums"], row["n_ids"])
     return np.split(range_coder.decode(packed), np.cumsum(row["lengths"])[:-1])
 
 
 def _read(batches):
     for batch in batches:
-        for row in batch.to_pylist():
-            documents = decoded(row)
+        for k in range(batch.num_rows):
+            row = {name: batch.column(name)[k] for name in batch.schema.names}
+            arrays_of = {name: row[name].values.to_numpy() for name in ("ids", "frequencies", "lengths")}
+            documents = decoded({name: value.as_py() for name, value in row.items() if name not in arrays_of} | arrays_of)
             lengths = np.array([len(ids) for ids in documents], np.int64)
             yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(row["doc_ids"], pa.int64()), "start": np.cumsum(lengths) - lengths + row["start"], "n_tokens": lengths,
-                "ids_crc32": pa.array([zlib.crc32(ids.astype("<u4").tobytes()) for ids in documents], pa.int64()),
+                "doc_id": row["doc_ids"].values.cast(pa.int64()), "start": np.cumsum(lengths) - lengths + row["start"].as_py(), "n_tokens": lengths,
+                "ids_crc32": pa.array([zlib.crc32(ids) for ids in documents], pa.int64()),
             })
 
 
