@@ -77,6 +77,22 @@ def test_a_batch_is_read_once(spark, scratch_dir):
     assert [r.month for r in live.scorecard(live.current_summaries(spark, Warehouse(scratch_dir)), Warehouse(scratch_dir).read(spark, "missing_item_monthly")).collect()] == [dt.date(2025, 1, 1)]
 
 
+def test_days_of_a_batch_are_noted_while_it_is_stored(spark, scratch_dir):
+    landed = live.LandedLines(spark, Warehouse(scratch_dir))
+    days = [dt.date(2025, 1, 1) + dt.timedelta(k) for k in range(24)]
+    lines = _lines(spark, [*((f"T{k}", str(day), "ST1", "A", 1, 1.0, 0.0) for k, day in enumerate(days)), ("X", "2025-03-01", None, "A", 1, 1.0, 0.0), ("Y", None, "ST1", "A", 1, 1.0, 0.0)])
+    sent = os.path.join(scratch_dir, "sent")
+    lines.where("sales_quantity > 1").write.parquet(sent)
+    for batch_id, (batch, found) in enumerate(((spark.read.parquet(sent), []), (lines, days), (lines.where("store_id is null"), []))):
+        landed.add(batch, batch_id)
+        group, tracker = f"days of batch {batch_id} in {scratch_dir}", spark.sparkContext.statusTracker()
+        spark.sparkContext.setJobGroup(group, group)
+        assert sorted(landed.days_of(batch_id)) == found
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds]
+        assert sum(stage.numTasks for stage in stages) <= 1  # the stored lines are not read through again
+
+
 def test_late_line_changes_its_own_month_only(spark, scratch_dir):
     items = _table(spark, "item_detail", "item_code item_name category", ITEMS)
     stock = _table(spark, "fact_inventory", "sales_date store_id item_code order_quantity stock_quantity", STOCK)

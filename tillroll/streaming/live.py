@@ -15,7 +15,7 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,6 +39,7 @@ class LandedLines:
     def __init__(self, spark: SparkSession, warehouse: Warehouse):
         self.spark, self.warehouse = spark, warehouse
         self.moved = VersionLog(join(warehouse.root, "moved_batches"))
+        self.stored: dict[int, Observation] = {}
 
     def _moved_up_to(self) -> int:
         found = self.moved.latest(self.spark)
@@ -52,8 +53,11 @@ class LandedLines:
         return parts[0].unionByName(parts[1]) if len(parts) == 2 else parts[0]
 
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a batch, or store it again if it is a repetition."""
-        lines = batch.select(*FACT_SALES.columns).withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % SLOTS)})
+        """Store a batch, or store it again if it is a repetition. Its trading days are noted on the way."""
+        self.stored = {batch_id: Observation()}
+        days = F.collect_set(F.when(F.col("store_id").isNotNull(), F.col("sales_date"))).alias("days")  # calendar days
+        lines = batch.select(*FACT_SALES.columns).observe(self.stored[batch_id], days)
+        lines = lines.withColumns({"batch_id": F.lit(batch_id).cast("long"), "slot": F.lit(batch_id % SLOTS)})
         layout = {"cluster_by": ("store_id", "item_code"), "replace_partitions": True}
         self.warehouse.write(lines, RECENT, partition_by=("sales_date", "slot"), **layout)
         if (batch_id + 1) % SLOTS == 0 and batch_id > self._moved_up_to():
@@ -65,7 +69,7 @@ class LandedLines:
         """The trading days that the batch added last has lines of a store for."""
         schema = T.StructType([*FACT_SALES.schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("slot", T.IntegerType())])
         recent = self.warehouse.read(self.spark, RECENT, schema).where((F.col("slot") == batch_id % SLOTS) & (F.col("batch_id") == batch_id))
-        return [row.sales_date for row in recent.where("sales_date is not null and store_id is not null").select("sales_date").distinct().collect()]
+        return self.stored[batch_id].get["days"] if recent.head(1) else []  # without rows, Spark observes nothing
 
     def of_days(self, touched: DataFrame) -> DataFrame:
         """All lines of the trading days that ``touched`` has lines of; lines without a day are one more."""
