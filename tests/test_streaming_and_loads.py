@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows
+from tests.test_golden import _lines
 from tillroll import jobs
 from tillroll.operators.summaries import daily_store_summary, item_time_summary
 from tillroll.plans import loads
@@ -67,6 +68,32 @@ def test_replayed_batch_is_not_counted_twice(spark, sf0001, scratch_dir):
     assert_same_rows(result.toPandas(), daily_store_summary(lines).toPandas())
 
 
+def _counted(lines, reads):
+    """The same lines in eight parts, adding those that are read to ``reads``."""
+    def count(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    return lines.repartition(8).mapInArrow(count, lines.schema)
+
+
+def test_summaries_read_a_batch_once_and_take_empty_ones(spark, scratch_dir):
+    lines = _lines(spark, [
+        *((f"T{k}", f"2025-01-{k % 28 + 1:02}", "ST1", "A", 1, 5.0, 1.0) for k in range(80)),
+        ("X", None, "ST1", "A", 1, 5.0, 1.0), ("Y", "2025-02-01", None, "A", 1, 5.0, 1.0), ("Z", "2025-02-02", "ST1", None, 1, 5.0, 1.0),
+    ])
+    sent = os.path.join(scratch_dir, "sent")
+    lines.where("sales_quantity > 1").write.parquet(sent)
+    for name, refresh, summary in (("daily", upkeep.refresh_daily_summary, daily_store_summary), ("items", upkeep.refresh_item_summary, item_time_summary)):
+        wh, reads = Warehouse(os.path.join(scratch_dir, name)), spark.sparkContext.accumulator(0)
+        for batch_id, batch in enumerate((spark.read.parquet(sent), lines.where("sales_date is null"), _counted(lines, reads))):
+            refresh(wh, batch, batch_id)
+        assert 83 <= reads.value < 2 * 83  # once, and a few lines to see that there are any
+        found = wh.read(spark, "sales_by_date_store" if name == "daily" else "sales_by_time_range_date_store_item")
+        assert_same_rows(found.toPandas(), summary(lines).toPandas())
+
+
 def test_gap_stream_equals_monthly_batch_gap(spark, sf0001, scratch_dir):
     inbox = os.path.join(scratch_dir, "inbox")
     os.makedirs(inbox)

sales_stream_item_summary: read each batch once and stop caching it

Symptom: sales_stream_item_summary cached every batch in full, because it was read again for its trading days after it had been stored.
Evidence: On 10 million lines the cache took 291 MB and was read three times; caching, storing and finding the days cost 60 s of CPU before the shuffle.
Fix: The days are observed while the batch is written, so nothing is cached. The daily summary stream shares this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1875 -> 1536 s, shuffle 7.74 -> 7.74 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 1.99 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10038 -> 7722 s, shuffle 46.20 -> 46.23 GB, spill 19.44 -> 11.09 GB, read 53.25 -> 11.32 GB, longest task 38 -> 41 s, peak JVM execution memory of a task 570 -> 671 MB; with hot keys, at 1 GB of input CPU 1911 -> 1403 s, shuffle 7.11 -> 7.11 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 1.89 GB, longest task 26 -> 14 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -25,7 +25,7 @@ import hashlib
 from collections.abc import Callable
 from functools import partial, wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.period import Period
@@ -65,26 +65,31 @@ def read_sales_stream(
     return conform(reader.parquet(path), FACT_SALES)
 
 
-def land_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> None:
-    """Write one micro-batch into the landed-lines table, replacing a replay of it."""
+def land_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> Observation:
+    """Write one micro-batch into the landed-lines table, replacing a replay of it.
+
+    Its trading days are observed on the way, so that nothing needs to read the batch again.
+    """
+    landed = Observation()
     warehouse.write(
-        lines.withColumn("batch_id", F.lit(int(batch_id)).cast("long")),
+        lines.observe(landed, F.collect_set("sales_date").alias("days")).withColumn("batch_id", F.lit(int(batch_id)).cast("long")),
         LANDED,
         partition_by=("sales_date", "batch_id"),
         cluster_by=("store_id", "item_code"),
         replace_partitions=True,
     )
+    return landed
 
 
 def landed_lines(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
     return warehouse.read(spark, LANDED).select(*FACT_SALES.columns)
 
 
-def touched_days(batch: DataFrame) -> tuple[DataFrame, object, object]:
-    """The batch's distinct trading days and their min and max (for pruning)."""
-    days = batch.where(F.col("sales_date").isNotNull()).select("sales_date").distinct()
-    bounds = days.agg(F.min("sales_date").alias("lo"), F.max("sales_date").alias("hi")).first()
-    return days, bounds.lo, bounds.hi
+def touched_days(batch: DataFrame, landed: Observation) -> tuple[DataFrame, object, object]:
+    """The distinct trading days observed when the batch landed, and their min and max (for pruning)."""
+    found = landed.get["days"] if batch.head(1) else []  # without rows, Spark observes nothing
+    days = batch.sparkSession.createDataFrame([(day,) for day in found], "sales_date date")
+    return days, min(found, default=None), max(found, default=None)
 
 
 def lines_of_days(spark: SparkSession, warehouse: Warehouse, days: DataFrame, lo, hi) -> DataFrame:
@@ -99,8 +104,7 @@ def lines_of_days(spark: SparkSession, warehouse: Warehouse, days: DataFrame, lo
 def refresh_daily_summary(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """foreachBatch body: land, then rewrite the touched days of sales_by_date_store."""
     spark = batch.sparkSession
-    land_batch(warehouse, batch, batch_id)
-    days, lo, hi = touched_days(batch)
+    days, lo, hi = touched_days(batch, land_batch(warehouse, batch, batch_id))
     if lo is None:
         return
     lines = lines_of_days(spark, warehouse, days, lo, hi)
@@ -110,8 +114,7 @@ def refresh_daily_summary(warehouse: Warehouse, batch: DataFrame, batch_id: int)
 def refresh_item_summary(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """foreachBatch body: land, then rewrite the touched days of the item summary."""
     spark = batch.sparkSession
-    land_batch(warehouse, batch, batch_id)
-    days, lo, hi = touched_days(batch)
+    days, lo, hi = touched_days(batch, land_batch(warehouse, batch, batch_id))
     if lo is None:
         return
     lines = lines_of_days(spark, warehouse, days, lo, hi)
@@ -178,7 +181,7 @@ def daily_summary_stream(
     warehouse = Warehouse(root)
     stream = read_sales_stream(spark, source_dir, file_glob, max_files_per_trigger)
     q = run_stream(
-        stream, partial(refresh_daily_summary, warehouse), f"{root}/_checkpoint", "daily_summary"
+        stream, partial(refresh_daily_summary, warehouse), f"{root}/_checkpoint", "daily_summary", keep_batch=False
     )
     q.awaitTermination()
     return warehouse.read(spark, SALES_BY_DATE_STORE.name)
@@ -192,7 +195,7 @@ def item_summary_stream(
     warehouse = Warehouse(root)
     stream = read_sales_stream(spark, source_dir, file_glob, max_files_per_trigger)
     q = run_stream(
-        stream, partial(refresh_item_summary, warehouse), f"{root}/_checkpoint", "item_summary"
+        stream, partial(refresh_item_summary, warehouse), f"{root}/_checkpoint", "item_summary", keep_batch=False
     )
     q.awaitTermination()
     return warehouse.read(spark, SALES_BY_TIME_RANGE_DATE_STORE_ITEM.name)
