@@ -8,10 +8,12 @@ import os
 import pyarrow.parquet as pq
 
 from tests.compare import assert_same_rows
-from tests.test_golden import _lines
+from tests.test_golden import ITEMS, STOCK, _lines, _table
 from tillroll import jobs
+from tillroll.functions.period import Period
 from tillroll.operators.summaries import daily_store_summary, item_time_summary
 from tillroll.plans import loads
+from tillroll.plans.assortment import monthly_assortment_gap
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import upkeep
 
@@ -104,15 +106,31 @@ def test_gap_stream_equals_monthly_batch_gap(spark, sf0001, scratch_dir):
         spark, inbox, os.path.join(scratch_dir, "pipeline"), star.item_detail, star.fact_inventory,
         file_glob="lines-*.parquet", max_files_per_trigger=1,
     )
-    from tillroll.functions.period import Period
-    from tillroll.plans.assortment import monthly_assortment_gap
-
     expected = monthly_assortment_gap(
         star.fact_sales, star.item_detail, star.fact_inventory, Period("2024-01-01", "2025-12-31")
     )
     assert_same_rows(result.toPandas(), expected.toPandas())
 
 
+def test_gap_stream_reads_a_batch_once_and_its_store_days_once(spark, scratch_dir, monkeypatch):
+    items = _table(spark, "item_detail", "item_code item_name category", ITEMS)
+    stock = _table(spark, "fact_inventory", "sales_date store_id item_code order_quantity stock_quantity", STOCK)
+    lines = _lines(spark, [
+        *((f"T{k}", f"2025-01-{k % 28 + 1:02}", f"ST{k % 3}", "AB"[k % 2], 1, 5.0, 1.0) for k in range(80)),
+        ("X", None, "ST1", "A", 1, 5.0, 1.0), ("Y", "2025-02-01", None, "A", 1, 5.0, 1.0), ("Z", "2025-01-02", "ST8", None, 1, 5.0, 1.0),
+    ])
+    wh, sent, reads, landed = Warehouse(scratch_dir), os.path.join(scratch_dir, "sent"), *(spark.sparkContext.accumulator(0) for _ in range(2))
+    lines.where("sales_quantity > 1").write.parquet(sent)
+    stored = upkeep.landed_lines
+    monkeypatch.setattr(upkeep, "landed_lines", lambda *where: _counted(stored(*where), landed))
+    for batch_id, batch in enumerate((spark.read.parquet(sent), lines.where("sales_date is null or store_id is null"), _counted(lines, reads))):
+        upkeep.refresh_monthly_gap(wh, items, stock, 10, "best", batch, batch_id)
+    assert 83 <= reads.value < 2 * 83  # once, and a few lines to see that there are any
+    assert landed.value <= 3 * (83 + 2)  # for the store-days, the items and the stores' sales of the best sellers
+    expected = monthly_assortment_gap(lines, items, stock, Period.month(2025, 1))
+    assert_same_rows(wh.read(spark, "missing_item_monthly").toPandas(), expected.toPandas())
+
+
 def test_load_keeps_every_row_and_describes_the_table(spark, sf0001, scratch_dir):
     loaded = jobs.load_fact_sales(spark, sf0001, warehouse=scratch_dir)
     raw = jobs.read_table(spark, sf0001, "fact_sales")

assortment_gap_stream: find months and store-days once

Symptom: assortment_gap_stream cached every batch and read it eight times, mostly to find its months again, and counted store-days twice from all lines.
Evidence: On 10 million lines it read 52.4 million rows and 2,076 MB, and the lines of the touched months were scanned four times.
Fix: Months come from the days observed while the batch is written, and the store-days are kept for the refresh, one row each. No stream caches its batch any more, so that option is gone.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1953 -> 1247 s, shuffle 3.67 -> 3.69 GB, spill 0.00 -> 0.00 GB, read 20.31 -> 1.80 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 8226 -> 5516 s, shuffle 22.40 -> 22.49 GB, spill 0.00 -> 0.00 GB, read 107.69 -> 9.75 GB, longest task 36 -> 15 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1566 -> 1332 s, shuffle 3.63 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 19.58 -> 1.76 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable
-from functools import partial, wraps
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.period import Period
 from tillroll.operators.summaries import daily_store_summary, item_time_summary
 from tillroll.plans.assortment import gap_parts, save_gap
-from tillroll.sources.raw import conform
+from tillroll.sources.raw import conform, trading_lines
 from tillroll.sources.schemas import (
     FACT_SALES,
     MISSING_ITEM_MONTHLY,
@@ -68,11 +68,13 @@ def read_sales_stream(
 def land_batch(warehouse: Warehouse, lines: DataFrame, batch_id: int) -> Observation:
     """Write one micro-batch into the landed-lines table, replacing a replay of it.
 
-    Its trading days are observed on the way, so that nothing needs to read the batch again.
+    Its trading days, and those with lines of a store, are observed on the way, so that nothing needs to read
+    the batch again.
     """
-    landed = Observation()
+    landed, store_day = Observation(), F.when(F.col("store_id").isNotNull(), F.col("sales_date"))
+    observed = lines.observe(landed, F.collect_set("sales_date").alias("days"), F.collect_set(store_day).alias("store_days"))
     warehouse.write(
-        lines.observe(landed, F.collect_set("sales_date").alias("days")).withColumn("batch_id", F.lit(int(batch_id)).cast("long")),
+        observed.withColumn("batch_id", F.lit(int(batch_id)).cast("long")),
         LANDED,
         partition_by=("sales_date", "batch_id"),
         cluster_by=("store_id", "item_code"),
@@ -127,46 +129,28 @@ def refresh_monthly_gap(
 ) -> None:
     """foreachBatch body: land, then recompute the gap of every touched month."""
     spark = batch.sparkSession
-    land_batch(warehouse, batch, batch_id)
-    touched = batch.where(F.col("sales_date").isNotNull() & F.col("store_id").isNotNull())
-    months = touched.select(F.trunc("sales_date", "month").alias("month")).distinct()
-    bounds = months.agg(F.min("month").alias("lo"), F.max("month").alias("hi")).first()
-    if bounds.lo is None:
+    landed = land_batch(warehouse, batch, batch_id)
+    months = sorted({day.replace(day=1) for day in landed.get["store_days"]}) if batch.head(1) else []  # without rows, Spark observes nothing
+    if not months:
         return
-    period = Period(bounds.lo, Period.month(bounds.hi.year, bounds.hi.month).to_date)
-    lines = (
-        landed_lines(spark, warehouse)
-        .where(period.contains("sales_date"))
-        .join(F.broadcast(months), F.trunc(F.col("sales_date"), "month") == months["month"], "left_semi")
-    )
-    gap = gap_parts(lines, item_detail, fact_inventory, period, n=n, order=order, monthly=True).gap
-    save_gap(warehouse, gap, [row.month for row in months.collect()])
-
-
-def _persisted(body: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Cache the micro-batch while its body reads it several times."""
-
-    @wraps(body)
-    def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            body(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    return run
+    period = Period(months[0], Period.month(months[-1].year, months[-1].month).to_date)
+    lines = trading_lines(landed_lines(spark, warehouse), period).where(F.trunc("sales_date", "month").isin(months))
+    days = lines.select("sales_date", "store_id").distinct().persist()  # one row per store-day, read for the ranks and for the grid
+    try:
+        gap = gap_parts(lines, item_detail, fact_inventory, period, n=n, order=order, monthly=True, daily=days).gap
+        save_gap(warehouse, gap, months)
+    finally:
+        days.unpersist()
 
 
 def run_stream(
     stream: DataFrame, body: Callable[[DataFrame, int], None], checkpoint: str, name: str,
-    available_now: bool = True, processing_time: str | None = None, keep_batch: bool = True,
+    available_now: bool = True, processing_time: str | None = None,
 ):
     """Start the stream with its checkpoint; ``available_now`` processes what is
-    there and stops, otherwise it runs on a processing-time trigger. A body that reads
-    its batch only once needs no ``keep_batch``, which caches it."""
-    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(
-        _persisted(body) if keep_batch else body
-    )
+    there and stops, otherwise it runs on a processing-time trigger. The body
+    should read its batch only once, since each read goes back to the files."""
+    writer = stream.writeStream.queryName(name).option("checkpointLocation", checkpoint).foreachBatch(body)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=processing_time or "1 minute"
     )
@@ -181,7 +165,7 @@ def daily_summary_stream(
     warehouse = Warehouse(root)
     stream = read_sales_stream(spark, source_dir, file_glob, max_files_per_trigger)
     q = run_stream(
-        stream, partial(refresh_daily_summary, warehouse), f"{root}/_checkpoint", "daily_summary", keep_batch=False
+        stream, partial(refresh_daily_summary, warehouse), f"{root}/_checkpoint", "daily_summary"
     )
     q.awaitTermination()
     return warehouse.read(spark, SALES_BY_DATE_STORE.name)
@@ -195,7 +179,7 @@ def item_summary_stream(
     warehouse = Warehouse(root)
     stream = read_sales_stream(spark, source_dir, file_glob, max_files_per_trigger)
     q = run_stream(
-        stream, partial(refresh_item_summary, warehouse), f"{root}/_checkpoint", "item_summary", keep_batch=False
+        stream, partial(refresh_item_summary, warehouse), f"{root}/_checkpoint", "item_summary"
     )
     q.awaitTermination()
     return warehouse.read(spark, SALES_BY_TIME_RANGE_DATE_STORE_ITEM.name)
